@@ -187,3 +187,42 @@ def previous_within(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[
     prev = F.coalesce(F.col("_lag"), F.col("_tail"))
     ok = prev.isNotNull() & (F.timestamp_diff("MICROSECOND", prev["_ts"], F.col(ts)) < F.lit(gap))
     return b.select(*df.columns, *[F.when(ok, prev[c]).alias(prefix + c) for c in cols])
+
+
+def nearest_in_group(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str,
+                     value: str, tolerance_minutes: int, out_value: str, out_ts: str) -> DataFrame:
+    """For each left row, the right value of the same ``keys`` group (e.g.
+    stay and bin) whose time is nearest in whole minutes, within the
+    tolerance; ties go to the earlier time, then the larger value. Left
+    rows without a match get NULLs.
+
+    Left and right rows are unioned and each left row reads the latest
+    right point at or before it and the earliest at or after it, from two
+    running frames (one ascending, one descending) - a linear pass per
+    group instead of pairing every left row with every right row.
+    """
+    lcols = left.columns
+    row_type = StructType(list(left.schema.fields))
+    pts = (right.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
+           .groupBy(*keys, F.col(ts).alias("_t")).agg(F.max(F.col(value).cast("double")).alias("_rv")))
+    stream = (left.select(*keys, F.col(ts).alias("_t"), F.struct(*lcols).alias("_row"),
+                          F.lit(None).cast("double").alias("_rv"), F.lit(1).alias("_side"))
+              .unionByName(pts.select(*keys, "_t", F.lit(None).cast(row_type).alias("_row"), "_rv",
+                                      F.lit(0).alias("_side"))))
+    point = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), F.col("_rv").alias("v")))
+    up = (Window.partitionBy(*keys).orderBy(F.col("_t").asc(), F.col("_side").asc())
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    down = (Window.partitionBy(*keys).orderBy(F.col("_t").desc(), F.col("_side").asc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    s = stream.withColumns({"_before": F.last(point, ignorenulls=True).over(up),
+                            "_after": F.last(point, ignorenulls=True).over(down)})
+    s = s.where(F.col("_side") == 1)
+    d_before = F.timestamp_diff("MINUTE", F.col("_before.t"), F.col("_t"))
+    d_after = F.timestamp_diff("MINUTE", F.col("_t"), F.col("_after.t"))
+    ok_b = F.col("_before").isNotNull() & (d_before <= tolerance_minutes)
+    ok_a = F.col("_after").isNotNull() & (d_after <= tolerance_minutes)
+    # the earlier point wins a tie in whole minutes
+    pick = (F.when(ok_b & ok_a, F.when(d_before <= d_after, F.col("_before")).otherwise(F.col("_after")))
+            .when(ok_b, F.col("_before")).when(ok_a, F.col("_after")))
+    return s.select(*[F.col("_row")[c].alias(c) for c in lcols],
+                    pick["v"].alias(out_value), pick["t"].alias(out_ts))
