@@ -114,7 +114,10 @@ def total_bilirubin_binned(spark: SparkSession, source) -> DataFrame:
     """Sum and count of positive bilirubin values over nine bilirubin items
     (all body fluids) per grid bin, then filled by the previous bin, next
     bin, stay mean and 12."""
-    t = as_tables(spark, source)
+    return as_tables(spark, source).stage("total_bilirubin_binned", _total_bilirubin)
+
+
+def _total_bilirubin(t: Tables) -> DataFrame:
     g = grid(t)
     anchors = g.select(*ADM, "icustay_id", "earliestOnset").distinct()
     ev = (t["labevents"].select(*ADM, "itemid", "charttime", "valuenum")

@@ -11,15 +11,16 @@ from vigil.sources.tables import as_tables
 
 
 def split_by_entity(df: DataFrame, key: str, seed: int, test_frac: float = 0.1,
-                    val_frac: float = 0.1) -> DataFrame:
-    """Whole entities to 'test' (ceil of test_frac x n), 'val' (ceil of
-    val_frac x n, from the rest) and 'train'. Entities are ordered by
+                    val_frac: float = 0.1, round_test: str = "up") -> DataFrame:
+    """Whole entities to 'test' (test_frac x n, rounded up, or to nearest
+    with ``round_test='nearest'``), 'val' (ceil of val_frac x n, from the
+    rest) and 'train'. Entities are ordered by
     md5(seed:key), so the assignment depends only on seed and key and a new
     entity shifts the others by at most one place."""
     ents = df.select(key).distinct()
     ranked = rank_within(ents.withColumn("_h", hash_order(seed, key)), [], ["_h", key], "_r")
     n = ents.agg(F.count(F.lit(1))).scalar()
-    n_test = F.ceil(n * F.lit(test_frac))
+    n_test = F.ceil(n * F.lit(test_frac)) if round_test == "up" else F.round(n * F.lit(test_frac))
     n_val = F.least(F.ceil(n * F.lit(val_frac)), F.greatest(n - n_test, F.lit(0)))
     split = (F.when(F.col("_r") <= n_test, "test").when(F.col("_r") <= n_test + n_val, "val")
              .otherwise("train"))

@@ -43,7 +43,10 @@ def urine_output_binned(spark: SparkSession, source) -> DataFrame:
     the previous bin, next bin, stay mean, population mean of positive
     volumes, then 140 mL; hourly rate, oliguria (< 35 mL/h) and anuria
     (< 17 mL) flags are computed from the filled volume."""
-    t = as_tables(spark, source)
+    return as_tables(spark, source).stage("urine_output_binned", _urine_binned)
+
+
+def _urine_binned(t: Tables) -> DataFrame:
     g = grid(t)
     anchors = t.stage("infection_onset", _infection_onset).select("icustay_id", "earliestOnset")
     ev = assign_bins(urine_rows(t), anchors, ["icustay_id"], "charttime", "earliestOnset",

@@ -20,6 +20,7 @@ class Tables:
         self.fmt = fmt
         self._raw: dict[str, DataFrame] = {}
         self._stages: dict[str, DataFrame] = {}
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.{self.fmt}")
@@ -35,6 +36,25 @@ class Tables:
             self._stages[name] = build(self)
         return self._stages[name]
 
+    def materialize(self, name: str, build: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """Build a stage, write it below the shared folder (replacing an
+        earlier copy) and use the written table from then on.
+
+        Later stages that read this one start their plan at the written
+        files, which keeps deep pipelines small to analyse and lets a rerun
+        after executor loss resume from finished stages.
+        """
+        from vigil.session import work_path
+
+        if name in self._written:
+            return self._stages[name]
+        df = self.stage(name, build)
+        out = work_path(self.spark, "stages", self.root, name)
+        df.write.mode("overwrite").parquet(out)
+        self._stages[name] = self.spark.read.parquet(out)
+        self._written.add(name)
+        return self._stages[name]
+
     def override(self, name: str, df: DataFrame) -> "Tables":
         """Replace a raw table or stage (used to feed prepared inputs)."""
         self._raw[name] = df
