@@ -37,6 +37,10 @@ def build_session(app: str = "vigil", master: str | None = None,
     return builder.getOrCreate()
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for materialized tables and stream checkpoints.
 

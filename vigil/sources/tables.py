@@ -13,6 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Small stages read by many plans: written once (or cached when no shared
+# folder is configured) so each later plan reads them instead of embedding
+# their whole lineage again.
+SHARED_STAGES = frozenset({"infection_onset", "cohort_grid"})
+
+
 class Tables:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
@@ -32,6 +38,8 @@ class Tables:
 
     def stage(self, name: str, build: Callable[["Tables"], DataFrame]) -> DataFrame:
         """Build a derived stage once per Tables instance."""
+        if name in SHARED_STAGES and name not in self._written:
+            return self.materialize(name, build)
         if name not in self._stages:
             self._stages[name] = build(self)
         return self._stages[name]
@@ -44,15 +52,19 @@ class Tables:
         files, which keeps deep pipelines small to analyse and lets a rerun
         after executor loss resume from finished stages.
         """
-        from vigil.session import work_path
+        from vigil.session import has_shared_dir, work_path
 
         if name in self._written:
             return self._stages[name]
-        df = self.stage(name, build)
-        out = work_path(self.spark, "stages", self.root, name)
-        df.write.mode("overwrite").parquet(out)
-        self._stages[name] = self.spark.read.parquet(out)
+        df = self._stages[name] if name in self._stages else build(self)
         self._written.add(name)
+        if has_shared_dir(self.spark):
+            out = work_path(self.spark, "stages", self.root, name)
+            df.write.mode("overwrite").parquet(out)
+            self._stages[name] = self.spark.read.parquet(out)
+        else:
+            # no shared folder: keep the stage in executor memory instead
+            self._stages[name] = df.cache()
         return self._stages[name]
 
     def override(self, name: str, df: DataFrame) -> "Tables":
