@@ -138,3 +138,22 @@ def sepsis_feature_panel(spark: SparkSession, source, output: str | None = None)
     if output:
         return write_panel(t, output)
     return panel(t)
+
+
+# Columns summarised by the panel profile (all but identifiers and the bin).
+PROFILE_COLUMNS = tuple(c for c in PANEL_COLUMNS if c not in ("hadm_id", "icustay_id", "subject_id", "bin"))
+
+
+def panel_profile(spark: SparkSession, source) -> DataFrame:
+    """Mean and population SD of every panel feature over all panel rows,
+    one row per feature (one aggregation pass, then the single result row is
+    turned into rows)."""
+    p = panel(as_tables(spark, source))
+    aggs = []
+    for i, c in enumerate(PROFILE_COLUMNS):
+        v = F.col(f"`{c}`").cast("double")
+        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
+    wide = p.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("sd"))
+                     for i, c in enumerate(PROFILE_COLUMNS)])
+    return wide.select(F.inline(rows))

@@ -22,7 +22,8 @@ from vigil.operators.trajectory import (apply_scaler, build_transitions, episode
                                         keep_complete_episodes, nonzero_quantile_level, shape_reward)
 from vigil.plans import concepts as C
 from vigil.plans.panel import PANEL_COLUMNS, panel
-from vigil.plans.splits import split_by_entity
+from vigil.operators.rank import rank_level, rank_within
+from vigil.plans.splits import split_by_entity, split_stratified
 from vigil.plans.treatments import _vasopressor_rates, max_rate, sum_rate
 from vigil.sources.tables import Tables, as_tables
 
@@ -131,3 +132,39 @@ def transitions_recipe_c(spark: SparkSession, source, feature_set: int = 45, see
     t = as_tables(spark, source)
     return t.stage(f"recipe_c_{feature_set}_{seed}_{clean_state}",
                    lambda tt: _recipe_c(tt, feature_set, seed, clean_state))
+
+
+# Columns never used as recipe A state.
+NOT_STATE_A = ("hadm_id", "icustay_id", "subject_id", "HCO3", *RACE_COLUMNS, "90D_Mortality", "Death")
+
+
+def _recipe_a(t: Tables, seed: int) -> DataFrame:
+    p = panel(t)
+    cols = [c for c in PANEL_COLUMNS if c not in NOT_STATE_A]
+    # missing features take the whole-table column mean (one aggregate row)
+    means = p.agg(*[F.avg(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    p = p.withColumns({c: F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(means[f"m{i}"]))
+                       for i, c in enumerate(cols)})
+    ranked = rank_within(p, [], ["TotalInput", "icustay_id", "bin"], "_r")
+    n = p.select(F.count(F.lit(1))).scalar()
+    p = ranked.withColumn("action", rank_level(F.col("_r"), n, 5)).drop("_r")
+    p = build_transitions(p, "icustay_id", "bin", cols, "action", terminal_next="self")
+    p = p.withColumns({"reward": F.when(F.col("90D_Mortality") == 1, -24.0).otherwise(24.0),
+                       "_row": F.concat_ws(":", F.col("icustay_id").cast("string"), F.col("bin").cast("string"))})
+    split = split_stratified(p.select("_row", F.col("90D_Mortality").alias("_y")), "_row", "_y", seed)
+    p = p.join(split.select("_row", "split"), "_row", "inner")
+    stats = fit_scaler(p.where(F.col("split") == "train"), cols)
+    p = apply_scaler(p, stats, ["state", "next_state"])
+    return p.select("icustay_id", "bin", "split", "state", "action", "reward", "next_state", "done",
+                    F.col("90D_Mortality").alias("died"))
+
+
+def transitions_recipe_a(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """Recipe A: rows (not episodes) split 70/15/15 keeping the death share,
+    missing features filled with column means, fluid class = equal-frequency
+    quintile of cumulative input by rank (no vasopressor class), reward +-24
+    on every row by 90-day mortality, next state taken within the same stay
+    (the stay's last row repeats itself), states z-scored with training
+    statistics."""
+    t = as_tables(spark, source)
+    return t.stage(f"recipe_a_{seed}", lambda tt: _recipe_a(tt, seed))
