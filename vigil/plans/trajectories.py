@@ -103,12 +103,17 @@ def state_columns_c(feature_set: int = 45, clean_state: bool = False) -> list[st
     return cols
 
 
-def _recipe_c(t: Tables, feature_set: int, seed: int, clean_state: bool) -> DataFrame:
+def _dose_levels_c(t: Tables) -> DataFrame:
     p = panel(t).join(_vaso(t), ["icustay_id", "bin"], "left")
     p = p.withColumn("vaso_total", F.coalesce(F.col("vaso_total"), F.lit(0.0)))
     p = nonzero_quantile_level(p, "4hourlyOutput", "fluid_level")
     p = nonzero_quantile_level(p, "vaso_total", "vaso_level")
-    p = p.withColumn("action", (F.col("fluid_level") + 5 * F.col("vaso_level")).cast("int"))
+    return p.withColumn("action", (F.col("fluid_level") + 5 * F.col("vaso_level")).cast("int"))
+
+
+def _recipe_c(t: Tables, feature_set: int, seed: int, clean_state: bool) -> DataFrame:
+    # the quartile edges are global statistics: write the classed panel once
+    p = t.materialize("recipe_c_dose_levels", _dose_levels_c)
     cols = state_columns_c(feature_set, clean_state)
     if not clean_state:
         nxt = F.lead("bin").over(Window.partitionBy("icustay_id").orderBy("bin"))
