@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import check_against_sql
-from vigil.plans import (blood_gas, cohort, demographics, labs, notes, quality, treatments, urine,
-                         vitals)
+from vigil.plans import (blood_gas, cohort, demographics, gcs, labs, notes, quality, splits, treatments,
+                         urine, vitals)
 from vigil.plans.sql_equivalents import BY_QUERY
 
 PLANS = {
@@ -36,6 +36,20 @@ PLANS = {
     "labs_day1": labs.labs_day1,
     "labs_binned": labs.labs_binned,
     "dedupe_chartevents": quality.dedupe_chartevents,
+    "infection_cohort": cohort.infection_cohort,
+    "fewest_bins_stays": vitals.fewest_bins_stays,
+    "urine_output_binned": urine.urine_output_binned,
+    "urine_rank_quintiles": urine.urine_rank_quintiles,
+    "gcs_day1": gcs.gcs_day1,
+    "gcs_binned": gcs.gcs_binned,
+    "survival_by_episode": demographics.survival_by_episode,
+    "outcome_by_action": demographics.outcome_by_action,
+    "action_distribution": demographics.action_distribution,
+    "modal_action_by_outcome": demographics.modal_action_by_outcome,
+    "compare_source_profiles": vitals.compare_source_profiles,
+    "split_by_stay": splits.split_by_stay,
+    "stratified_split": splits.stratified_split,
+    "vasopressor_dose_quartiles": treatments.vasopressor_dose_quartiles,
 }
 
 
@@ -48,7 +62,8 @@ def test_plan_matches_sql(spark, sf001, name):
     check_against_sql(PLANS[name](spark, sf001), sf001, BY_QUERY[name])
 
 
-NEEDS_PATIENTS = {"eligible_admissions", "demographics"}
+NEEDS_PATIENTS = {"eligible_admissions", "demographics", "infection_cohort", "survival_by_episode",
+                  "outcome_by_action", "modal_action_by_outcome"}
 
 
 @pytest.mark.parametrize("name", sorted(set(PLANS) - NEEDS_PATIENTS))

@@ -58,7 +58,8 @@ def dedupe_chartevents(spark: SparkSession, source, output: str | None = None) -
     t = as_tables(spark, source)
     out = output or work_path(spark, "dedupe_chartevents", t.root)
     deduped = dedupe_events(t["chartevents"])
-    (deduped.repartition("icustay_id").sortWithinPartitions("icustay_id", "charttime")
+    # range partitions on (stay, time) keep a busy stay from landing in one task
+    (deduped.repartitionByRange("icustay_id", "charttime").sortWithinPartitions("icustay_id", "charttime")
      .write.mode("overwrite").parquet(out))
     return spark.read.parquet(out)
 

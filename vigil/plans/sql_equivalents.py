@@ -453,6 +453,233 @@ SELECT row_id, subject_id, hadm_id, icustay_id, itemid, charttime, storetime, va
 FROM r WHERE rn = 1
 """
 
+INFECTION_COHORT_SQL = f"""
+SELECT o.* FROM ({INFECTION_ONSET_SQL}) o
+WHERE o.hadm_id IN (SELECT hadm_id FROM ({ELIGIBLE_ADMISSIONS_SQL}))
+  AND o.subject_id NOT IN (SELECT subject_id FROM ({GAP_EXCLUSIONS_SQL}))
+"""
+
+FEWEST_BINS_STAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_observed, icustay_id) AS INTEGER) AS rank,
+       icustay_id, n_observed, imputed_pct
+FROM ({STAY_COVERAGE_SQL}) ORDER BY n_observed, icustay_id LIMIT 10
+"""
+
+_URINE_ROWS = f"""
+SELECT icustay_id, charttime,
+       CASE WHEN itemid = {C.IRRIGANT_IN} AND value > 0 THEN -value ELSE value END AS ml
+FROM outputevents WHERE itemid IN ({_in(C.URINE_ITEMS)}) AND value IS NOT NULL
+"""
+
+URINE_OUTPUT_BINNED_SQL = f"""
+WITH g AS ({COHORT_GRID_SQL}),
+b AS (
+  SELECT g.icustay_id, g.hour_offset, coalesce(sum(u.ml), 0.0) AS urine_raw
+  FROM g LEFT JOIN ({_URINE_ROWS}) u ON u.icustay_id = g.icustay_id
+   AND u.charttime >= g.bin_start_time AND u.charttime < g.bin_end_time
+  GROUP BY g.icustay_id, g.hour_offset
+), f AS (
+  SELECT icustay_id, hour_offset, urine_raw,
+    coalesce(CASE WHEN urine_raw > 0 THEN urine_raw END,
+             CASE WHEN lag(hour_offset) OVER w = hour_offset - 4 AND lag(urine_raw) OVER w > 0
+                  THEN lag(urine_raw) OVER w END,
+             CASE WHEN lead(hour_offset) OVER w = hour_offset + 4 AND lead(urine_raw) OVER w > 0
+                  THEN lead(urine_raw) OVER w END,
+             avg(CASE WHEN urine_raw > 0 THEN urine_raw END) OVER (PARTITION BY icustay_id),
+             (SELECT avg(urine_raw) FROM b WHERE urine_raw > 0),
+             140.0) AS urine
+  FROM b WINDOW w AS (PARTITION BY icustay_id ORDER BY hour_offset)
+)
+SELECT icustay_id, hour_offset, urine_raw, urine, urine / 4 AS rate,
+       CASE WHEN urine_raw <= 0 THEN 1 ELSE 0 END AS urine_imputed,
+       CASE WHEN urine / 4 < 35 THEN 1 ELSE 0 END AS oliguria,
+       CASE WHEN urine < 17 THEN 1 ELSE 0 END AS anuria
+FROM f
+"""
+
+URINE_RANK_QUINTILES_SQL = f"""
+WITH u AS ({URINE_OUTPUT_DAY1_SQL}),
+r AS (SELECT icustay_id, urine_ml, row_number() OVER (ORDER BY urine_ml, icustay_id) AS rank,
+             count(*) OVER () AS n FROM u)
+SELECT icustay_id, urine_ml, rank,
+       CAST(CASE WHEN n <= 1 THEN 0 ELSE greatest(0, ceil(5.0 * (rank - 1) / (n - 1)) - 1) END AS INTEGER)
+         AS level
+FROM r
+"""
+
+_GCS_PARTS = f"""
+SELECT icustay_id, charttime,
+  max(CASE WHEN itemid IN ({_in(C.GCS_MOTOR)}) THEN valuenum END) AS motor,
+  max(CASE WHEN itemid IN ({_in(C.GCS_VERBAL)}) THEN
+        CASE WHEN lower(trim(value)) IN ('1.0 et/trach', 'no response-ett') THEN 0 ELSE valuenum END END)
+    AS verbal,
+  max(CASE WHEN itemid IN ({_in(C.GCS_EYES)}) THEN valuenum END) AS eyes
+FROM chartevents
+WHERE itemid IN ({_in(C.GCS_MOTOR + C.GCS_VERBAL + C.GCS_EYES)}) AND (error IS NULL OR error = 0)
+  AND icustay_id IS NOT NULL
+GROUP BY icustay_id, charttime
+"""
+
+
+def _gcs_score(m, v, e, pm, pv, pe):
+    return (f"CASE WHEN {v} = 0 OR ({v} IS NULL AND {pv} = 0) THEN 15 "
+            f"WHEN {pv} = 0 THEN coalesce({m}, 6) + coalesce({v}, 5) + coalesce({e}, 4) "
+            f"ELSE coalesce({m}, {pm}, 6) + coalesce({v}, {pv}, 5) + coalesce({e}, {pe}, 4) END")
+
+
+GCS_DAY1_SQL = f"""
+WITH st AS ({_DAY_ONE_STAYS}),
+p AS (
+  SELECT g.* FROM ({_GCS_PARTS}) g JOIN st ON g.icustay_id = st.icustay_id
+  WHERE g.charttime BETWEEN st.earliestOnset AND st.earliestOnset + INTERVAL 24 HOUR
+), l AS (
+  SELECT *, lag(charttime) OVER w AS pt, lag(motor) OVER w AS lm, lag(verbal) OVER w AS lv,
+         lag(eyes) OVER w AS le
+  FROM p WINDOW w AS (PARTITION BY icustay_id ORDER BY charttime)
+), k AS (
+  SELECT icustay_id, motor, verbal, eyes,
+         CASE WHEN date_sub('microsecond', pt, charttime) < 21600000000 THEN lm END AS pm,
+         CASE WHEN date_sub('microsecond', pt, charttime) < 21600000000 THEN lv END AS pv,
+         CASE WHEN date_sub('microsecond', pt, charttime) < 21600000000 THEN le END AS pe
+  FROM l
+)
+SELECT st.icustay_id,
+       CAST(coalesce(min({_gcs_score("k.motor", "k.verbal", "k.eyes", "k.pm", "k.pv", "k.pe")}), 15) AS INTEGER)
+         AS gcs_min
+FROM st LEFT JOIN k ON st.icustay_id = k.icustay_id
+GROUP BY st.icustay_id
+"""
+
+GCS_BINNED_SQL = f"""
+WITH g AS ({COHORT_GRID_SQL}),
+b AS (
+  SELECT g.icustay_id, g.hour_offset, max(p.motor) AS motor, max(p.verbal) AS verbal, max(p.eyes) AS eyes
+  FROM g LEFT JOIN ({_GCS_PARTS}) p ON p.icustay_id = g.icustay_id
+   AND p.charttime >= g.bin_start_time AND p.charttime < g.bin_end_time
+  GROUP BY g.icustay_id, g.hour_offset
+), l AS (
+  SELECT *, CASE WHEN lag(hour_offset) OVER w = hour_offset - 4 THEN lag(motor) OVER w END AS pm,
+            CASE WHEN lag(hour_offset) OVER w = hour_offset - 4 THEN lag(verbal) OVER w END AS pv,
+            CASE WHEN lag(hour_offset) OVER w = hour_offset - 4 THEN lag(eyes) OVER w END AS pe
+  FROM b WINDOW w AS (PARTITION BY icustay_id ORDER BY hour_offset)
+), r AS (
+  SELECT icustay_id, hour_offset,
+         CAST(CASE WHEN motor IS NOT NULL OR verbal IS NOT NULL OR eyes IS NOT NULL
+                   THEN {_gcs_score("motor", "verbal", "eyes", "pm", "pv", "pe")} END AS INTEGER) AS gcs_raw
+  FROM l
+)
+SELECT icustay_id, hour_offset, gcs_raw,
+       CAST(coalesce(gcs_raw,
+                     CASE WHEN lag(hour_offset) OVER w = hour_offset - 4 THEN lag(gcs_raw) OVER w END,
+                     CASE WHEN lag(hour_offset, 2) OVER w = hour_offset - 8 THEN lag(gcs_raw, 2) OVER w END,
+                     15) AS INTEGER) AS gcs,
+       CASE WHEN gcs_raw IS NULL THEN 1 ELSE 0 END AS gcs_imputed
+FROM r WINDOW w AS (PARTITION BY icustay_id ORDER BY hour_offset)
+"""
+
+SURVIVAL_BY_EPISODE_SQL = f"""
+WITH d AS ({DEMOGRAPHICS_SQL}), g AS ({COHORT_GRID_SQL})
+SELECT 'episode' AS level, count(*) AS n, avg(1 - died) AS survival FROM d
+UNION ALL
+SELECT 'row', count(*), avg(1 - d.died) FROM g JOIN d ON g.icustay_id = d.icustay_id
+"""
+
+OUTCOME_BY_ACTION_SQL = f"""
+WITH a AS ({STAY_BIN_ACTIONS_SQL}), d AS ({DEMOGRAPHICS_SQL}),
+j AS (SELECT a.action, d.died FROM a JOIN d ON a.icustay_id = d.icustay_id)
+SELECT CAST(x.action AS INTEGER) AS action, count(j.action) AS n_rows, avg(1 - j.died) AS survival
+FROM generate_series(0, 24) AS x(action) LEFT JOIN j ON j.action = x.action
+GROUP BY x.action
+"""
+
+ACTION_DISTRIBUTION_SQL = f"""
+WITH a AS ({STAY_BIN_ACTIONS_SQL}),
+c AS (
+  SELECT CAST(x.action AS INTEGER) AS action, count(a.action) AS count
+  FROM generate_series(0, 24) AS x(action) LEFT JOIN a ON a.action = x.action GROUP BY x.action
+), s AS (
+  SELECT action, count, count * 1.0 / (SELECT count(*) FROM a) AS share,
+         CAST(action // 5 AS INTEGER) AS fluid_level, CAST(action % 5 AS INTEGER) AS vaso_level FROM c
+)
+SELECT *, sum(share) OVER (PARTITION BY fluid_level) AS fluid_share,
+          sum(share) OVER (PARTITION BY vaso_level) AS vaso_share
+FROM s
+"""
+
+MODAL_ACTION_BY_OUTCOME_SQL = f"""
+WITH a AS ({STAY_BIN_ACTIONS_SQL}), d AS ({DEMOGRAPHICS_SQL}),
+c AS (SELECT icustay_id, action, count(*) AS k FROM a GROUP BY icustay_id, action),
+m AS (
+  SELECT icustay_id, action FROM (
+    SELECT *, row_number() OVER (PARTITION BY icustay_id ORDER BY k DESC, action) AS rn FROM c) WHERE rn = 1
+), j AS (SELECT d.died, m.action FROM m JOIN d ON m.icustay_id = d.icustay_id),
+dom AS (SELECT CAST(x.died AS INTEGER) AS died, CAST(y.action AS INTEGER) AS action
+        FROM generate_series(0, 1) AS x(died) CROSS JOIN generate_series(0, 24) AS y(action))
+SELECT dom.died, dom.action, count(j.action) AS n_stays
+FROM dom LEFT JOIN j ON j.died = dom.died AND j.action = dom.action
+GROUP BY dom.died, dom.action
+"""
+
+COMPARE_SOURCE_PROFILES_SQL = f"""
+WITH e AS (
+  SELECT e.concept, e.v, s.dbsource FROM ({_VITAL_EVENTS}) e JOIN icustays s ON e.icustay_id = s.icustay_id
+  WHERE e.concept IS NOT NULL
+), p AS (
+  SELECT concept,
+         avg(v) FILTER (WHERE dbsource = 'carevue') AS mean_carevue,
+         stddev_pop(v) FILTER (WHERE dbsource = 'carevue') AS sd_carevue,
+         avg(v) FILTER (WHERE dbsource = 'metavision') AS mean_metavision,
+         stddev_pop(v) FILTER (WHERE dbsource = 'metavision') AS sd_metavision
+  FROM e GROUP BY concept
+)
+SELECT *, round_even(mean_metavision - mean_carevue, 2) AS mean_diff,
+          round_even(sd_metavision - sd_carevue, 2) AS sd_diff
+FROM p WHERE mean_carevue IS NOT NULL OR mean_metavision IS NOT NULL
+"""
+
+SPLIT_BY_STAY_SQL = f"""
+WITH s AS (SELECT DISTINCT icustay_id FROM ({INFECTION_ONSET_SQL})),
+r AS (SELECT icustay_id, row_number() OVER (ORDER BY md5('42:' || CAST(icustay_id AS VARCHAR)), icustay_id) AS r,
+             count(*) OVER () AS n FROM s),
+k AS (SELECT *, ceil(0.1 * n) AS n_test FROM r)
+SELECT icustay_id,
+       CASE WHEN r <= n_test THEN 'test' WHEN r <= n_test + least(ceil(0.1 * n), greatest(n - n_test, 0)) THEN 'val'
+            ELSE 'train' END AS split
+FROM k
+"""
+
+STRATIFIED_SPLIT_SQL = """
+WITH r AS (
+  SELECT hadm_id, CAST(hospital_expire_flag AS INTEGER) AS hospital_expire_flag,
+         row_number() OVER (PARTITION BY hospital_expire_flag
+                            ORDER BY md5('42:' || CAST(hadm_id AS VARCHAR)), hadm_id) AS r,
+         count(*) OVER (PARTITION BY hospital_expire_flag) AS m
+  FROM admissions
+), k AS (SELECT *, floor((m * 15 + 50) / 100) AS part FROM r)
+SELECT hadm_id, hospital_expire_flag,
+       CASE WHEN r <= part THEN 'test' WHEN r <= 2 * part THEN 'val' ELSE 'train' END AS split
+FROM k
+"""
+
+VASOPRESSOR_DOSE_QUARTILES_SQL = f"""
+WITH v AS ({VASOPRESSOR_RATES_BINNED_SQL}),
+d AS (
+  SELECT icustay_id, hour_offset,
+         coalesce(rate_norepinephrine, 0) + coalesce(rate_epinephrine, 0) + coalesce(rate_dopamine, 0)
+           + coalesce(rate_dobutamine, 0) AS dose
+  FROM v
+), q AS (
+  SELECT list_sort(list_distinct([quantile_cont(dose, 0.0), quantile_cont(dose, 0.25), quantile_cont(dose, 0.5),
+                                   quantile_cont(dose, 0.75), quantile_cont(dose, 1.0)])) AS e
+  FROM d WHERE dose > 0
+)
+SELECT icustay_id, hour_offset, dose,
+       CAST(CASE WHEN dose <= 0 THEN 0
+                 ELSE 1 + len(list_filter(CASE WHEN len(e) > 2 THEN e[2:len(e) - 1] ELSE [] END, lambda x: x < dose))
+            END AS INTEGER) AS level
+FROM d CROSS JOIN q
+"""
+
 # name of the plan -> statement of what it returns
 BY_QUERY = {
     "eligible_admissions": ELIGIBLE_ADMISSIONS_SQL,
@@ -480,4 +707,18 @@ BY_QUERY = {
     "labs_day1": LABS_DAY1_SQL,
     "labs_binned": LABS_BINNED_SQL,
     "dedupe_chartevents": DEDUPE_CHARTEVENTS_SQL,
+    "infection_cohort": INFECTION_COHORT_SQL,
+    "fewest_bins_stays": FEWEST_BINS_STAYS_SQL,
+    "urine_output_binned": URINE_OUTPUT_BINNED_SQL,
+    "urine_rank_quintiles": URINE_RANK_QUINTILES_SQL,
+    "gcs_day1": GCS_DAY1_SQL,
+    "gcs_binned": GCS_BINNED_SQL,
+    "survival_by_episode": SURVIVAL_BY_EPISODE_SQL,
+    "outcome_by_action": OUTCOME_BY_ACTION_SQL,
+    "action_distribution": ACTION_DISTRIBUTION_SQL,
+    "modal_action_by_outcome": MODAL_ACTION_BY_OUTCOME_SQL,
+    "compare_source_profiles": COMPARE_SOURCE_PROFILES_SQL,
+    "split_by_stay": SPLIT_BY_STAY_SQL,
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "vasopressor_dose_quartiles": VASOPRESSOR_DOSE_QUARTILES_SQL,
 }

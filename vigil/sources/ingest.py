@@ -53,7 +53,9 @@ def ingest_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str) -
     keys = schemas.CLUSTER_BY.get(table, [])
     typed_path = os.path.join(out_dir, "tables", table)
     quarantine_path = os.path.join(out_dir, "quarantine", table)
-    writer = good.repartition(*keys[:1]).sortWithinPartitions(*keys) if keys else good
+    # range partitioning on (entity, time): files stay clustered by entity, and
+    # an entity holding a large share of the rows spans several partitions
+    writer = good.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else good
     writer.write.mode("overwrite").parquet(typed_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     # counts come from the written files, so they describe exactly what landed
@@ -93,3 +95,16 @@ def _read_manifest(spark: SparkSession, path: str) -> dict | None:
     if not got:
         return None
     return json.loads(json.dumps(got[0].asDict()))
+
+
+def read_typed_csv(spark: SparkSession, path: str, table: str, escape: str = '"',
+                   multiline: bool | None = None) -> DataFrame:
+    """Read one raw CSV dump (header, comma, '"' quotes) with the table's
+    declared schema and attach ``_reasons`` for bad rows; empty strings in
+    nullable columns become NULL. Text is read as strings first so a bad
+    value becomes a reason instead of failing the load. Notes span lines,
+    so multi-line parsing defaults on for them only."""
+    ml = (table == "noteevents") if multiline is None else multiline
+    raw = (spark.read.option("header", True).option("quote", '"').option("escape", escape)
+           .option("multiLine", ml).option("inferSchema", False).csv(path))
+    return validate(raw, table)
