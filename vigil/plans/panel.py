@@ -22,7 +22,7 @@ from vigil.plans.labs import _labs_imputed, total_bilirubin_binned
 from vigil.plans.scores import _sirs_binned, sofa_binned
 from vigil.plans.treatments import _weights_binned
 from vigil.plans.vitals import _vitals_imputed
-from vigil.session import work_path
+from vigil.session import path_exists
 from vigil.sources.tables import Tables, as_tables
 
 BIN = ["icustay_id", "hour_offset"]
@@ -117,10 +117,11 @@ def write_panel(t: Tables, output: str | None = None) -> DataFrame:
     """Write the panel (replacing an earlier copy) clustered by stay and
     read it back; the read-back plan starts at the written files."""
     spark = t.spark
-    materialize_blocks(t)
-    out = output or work_path(spark, "sepsis_feature_panel", t.root)
-    (assemble_panel(t).repartition("icustay_id").sortWithinPartitions("icustay_id", "bin")
-     .write.mode("overwrite").parquet(out))
+    out = output or t.stage_path("sepsis_feature_panel")
+    if output or not path_exists(spark, out + "/_SUCCESS"):
+        materialize_blocks(t)
+        (assemble_panel(t).repartition("icustay_id").sortWithinPartitions("icustay_id", "bin")
+         .write.mode("overwrite").parquet(out))
     return spark.read.parquet(out)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, init_weights, score_q)
 from vigil.plans.trajectories import STATE_COLUMNS_B, _recipe_b
-from vigil.session import work_path
 from vigil.sources.io import read_loss_log, write_loss_log
 from vigil.sources.tables import Tables, as_tables
 
@@ -36,7 +35,7 @@ def transitions(t: Tables) -> DataFrame:
 
 
 def _weights_path(t: Tables, name: str, epochs: int) -> str:
-    return work_path(t.spark, "q_weights", t.root, name, str(epochs))
+    return t.stage_path("q_weights", name, str(epochs))
 
 
 def _exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -129,7 +128,7 @@ def fit_q_network(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
 
 
 def _log_path(t: Tables, epochs: int) -> str:
-    return work_path(t.spark, "q_logs", t.root, BASE.name, str(epochs))
+    return t.stage_path("q_logs", BASE.name, str(epochs))
 
 
 def training_loss_series(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
@@ -152,7 +151,7 @@ def run_experiments(spark: SparkSession, source, epochs: int = 100) -> DataFrame
     weights, hist = fit_q(tr.where(F.col("split") == "train"), tr.where(F.col("split") == "val"), D,
                          list(SWEEP), epochs)
     hf = history_frame(spark, hist)
-    hf.write.mode("overwrite").parquet(work_path(spark, "experiments", t.root, str(epochs), "loss_series"))
+    hf.write.mode("overwrite").parquet(t.stage_path("experiments", str(epochs), "loss_series"))
     test = tr.where(F.col("split") == "test").select("icustay_id", "step", "state", "action")
     rows = None
     for c in SWEEP:

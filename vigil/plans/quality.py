@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.aggregate import box_stats, describe
-from vigil.session import work_path
 from vigil.sources.tables import as_tables
 
 EVENT_KEY = ["subject_id", "hadm_id", "icustay_id", "itemid", "charttime", "value", "valuenum"]
@@ -56,7 +55,7 @@ def dedupe_chartevents(spark: SparkSession, source, output: str | None = None) -
     The output defaults to a folder below ``spark.checkpoint.dir`` keyed by
     the input path, so it is shared by all executors and survives them."""
     t = as_tables(spark, source)
-    out = output or work_path(spark, "dedupe_chartevents", t.root)
+    out = output or t.stage_path("dedupe_chartevents")
     deduped = dedupe_events(t["chartevents"])
     # range partitions on (stay, time) keep a busy stay from landing in one task
     (deduped.repartitionByRange("icustay_id", "charttime").sortWithinPartitions("icustay_id", "charttime")

@@ -66,3 +66,29 @@ def work_path(spark: SparkSession, job: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "vigil", job, digest)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the storage it names (local, HDFS, object store)."""
+    p, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """A digest of every file below a dataset folder (relative path, size,
+    modification time). Stages written from the folder are stored under it,
+    so changed inputs never reuse stale stages."""
+    p, fs = _hadoop_fs(spark, root)
+    base = p.toString().rstrip("/")
+    entries = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()[len(base):]}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]

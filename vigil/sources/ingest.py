@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vigil.session import work_path
 from vigil.sources import schemas
 from vigil.sources.tables import as_tables
 
@@ -72,7 +71,7 @@ def ingest_raw_tables(spark: SparkSession, source, output: str | None = None) ->
     Restart-safe: a table whose manifest exists is not redone, and an
     interrupted table is rewritten from scratch (mode overwrite)."""
     t = as_tables(spark, source)
-    out = output or work_path(spark, "ingest", t.root)
+    out = output or t.stage_path("ingest")
     manifests = os.path.join(out, "manifests")
     rows = []
     for table in schemas.RAW_TABLES:

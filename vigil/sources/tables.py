@@ -27,6 +27,23 @@ class Tables:
         self._raw: dict[str, DataFrame] = {}
         self._stages: dict[str, DataFrame] = {}
         self._written: set[str] = set()
+        self._fingerprint: str | None = None
+
+    @property
+    def fingerprint(self) -> str:
+        """Digest of the input files and of this package's version."""
+        if self._fingerprint is None:
+            from vigil import __version__
+            from vigil.session import input_fingerprint
+
+            self._fingerprint = f"{input_fingerprint(self.spark, self.root)}-{__version__}"
+        return self._fingerprint
+
+    def stage_path(self, job: str, *keys: str) -> str:
+        """Folder below the shared directory for a job over these inputs."""
+        from vigil.session import work_path
+
+        return work_path(self.spark, job, self.root, self.fingerprint, *keys)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.{self.fmt}")
@@ -49,21 +66,25 @@ class Tables:
         earlier copy) and use the written table from then on.
 
         Later stages that read this one start their plan at the written
-        files, which keeps deep pipelines small to analyse and lets a rerun
-        after executor loss resume from finished stages.
+        files, which keeps deep pipelines small to analyse. The folder is
+        keyed by the input fingerprint, so a rerun (after a stop, or another
+        job over the same inputs) reads a finished stage instead of
+        rebuilding it.
         """
-        from vigil.session import has_shared_dir, work_path
+        from vigil.session import has_shared_dir, path_exists
 
         if name in self._written:
             return self._stages[name]
-        df = self._stages[name] if name in self._stages else build(self)
         self._written.add(name)
         if has_shared_dir(self.spark):
-            out = work_path(self.spark, "stages", self.root, name)
-            df.write.mode("overwrite").parquet(out)
+            out = self.stage_path("stages", name)
+            if not path_exists(self.spark, out + "/_SUCCESS"):
+                df = self._stages[name] if name in self._stages else build(self)
+                df.write.mode("overwrite").parquet(out)
             self._stages[name] = self.spark.read.parquet(out)
         else:
             # no shared folder: keep the stage in executor memory instead
+            df = self._stages[name] if name in self._stages else build(self)
             self._stages[name] = df.cache()
         return self._stages[name]
 
