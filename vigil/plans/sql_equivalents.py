@@ -680,6 +680,49 @@ SELECT icustay_id, hour_offset, dose,
 FROM d CROSS JOIN q
 """
 
+def _re_escape(label: str) -> str:
+    return "".join("\\" + ch if ch in "()[]*+?.^$|{}\\" else ch for ch in label)
+
+
+def _echo_text(label: str) -> str:
+    return (f"CASE WHEN strpos(text, '{label}') > 0 "
+            f"THEN trim(regexp_extract(text, '{_re_escape(label)}([^\\r\\n]*)', 1)) END")
+
+
+def _echo_number(label: str) -> str:
+    return (f"TRY_CAST(nullif(regexp_extract(text, '{_re_escape(label)}[^\\r\\n0-9]*([0-9]+(?:\\.[0-9]+)?)', 1), '')"
+            " AS DOUBLE)")
+
+
+_ECHO_TIME = r"Date/Time: \[\*\*(\d{1,4})-(\d{1,2})-(\d{1,2})\*\*\] at (\d{1,2}):(\d{2})"
+
+ECHO_REPORTS_SQL = f"""
+WITH n AS (
+  SELECT row_id, subject_id, hadm_id, chartdate, text,
+         {_echo_text("BP (mm Hg):")} AS bp,
+         [{", ".join(f"TRY_CAST(nullif(regexp_extract(text, '{_ECHO_TIME}', {i}), '') AS INTEGER)" for i in range(1, 6))}]
+           AS p
+  FROM noteevents WHERE trim(category) = 'Echo'
+)
+SELECT row_id, subject_id, hadm_id,
+       coalesce(try(make_timestamp(p[1], p[2], p[3], p[4], p[5], 0)),
+                CAST(chartdate AS TIMESTAMP) + INTERVAL 12 HOUR) AS charttime,
+       {_echo_text("Indication:")} AS indication,
+       {_echo_number("Height: (in)")} AS height,
+       {_echo_number("Weight (lb):")} AS weight,
+       {_echo_number("BSA (m2):")} AS bsa,
+       bp,
+       TRY_CAST(nullif(regexp_extract(bp, '^\\s*(\\d+)\\s*/', 1), '') AS INTEGER) AS systolic,
+       TRY_CAST(nullif(regexp_extract(bp, '/\\s*(\\d+)', 1), '') AS INTEGER) AS diastolic,
+       {_echo_number("HR (bpm):")} AS hr,
+       {_echo_text("Status:")} AS status,
+       {_echo_text("Test:")} AS test,
+       {_echo_text("Doppler:")} AS doppler,
+       {_echo_text("Contrast:")} AS contrast,
+       {_echo_text("Technical Quality:")} AS quality
+FROM n
+"""
+
 # name of the plan -> statement of what it returns
 BY_QUERY = {
     "eligible_admissions": ELIGIBLE_ADMISSIONS_SQL,
@@ -721,4 +764,5 @@ BY_QUERY = {
     "split_by_stay": SPLIT_BY_STAY_SQL,
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "vasopressor_dose_quartiles": VASOPRESSOR_DOSE_QUARTILES_SQL,
+    "echo_reports": ECHO_REPORTS_SQL,
 }
