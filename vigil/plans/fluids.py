@@ -49,7 +49,7 @@ def volume_rows(t: Tables, exclude_classified_from_other: bool = False) -> DataF
 
     By default the 'other' class keeps every metavision input that passes
     its unit and size checks, so classified boluses and blood are counted
-    again there, as the original pipeline does; set
+    again there (the default definition of the balance columns); set
     ``exclude_classified_from_other`` to count each input once.
     """
     mv = (t["inputevents_mv"].select("icustay_id", "itemid", "starttime", "endtime", "amount", "amountuom",

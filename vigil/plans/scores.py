@@ -178,8 +178,8 @@ def _sofa_binned(t: Tables, daily_urine: bool = False) -> DataFrame:
     gcs = t.stage("gcs_binned", _gcs_binned).select(*BIN, "gcs")
     panel = (g.join(vb, BIN, "left").join(vi, BIN, "left").join(labs, BIN, "left").join(vaso, BIN, "left")
              .join(_pf_binned(t), BIN, "left").join(urine, BIN, "left").join(gcs, BIN, "left"))
-    # the reference ladder applies daily urine limits to four-hour volumes;
-    # daily_urine scales the bin volume to a day first
+    # the SOFA urine limits are daily while a bin holds four hours; by default
+    # they apply to the bin volume as is, daily_urine scales it to a day first
     urine_col = F.col("urine") * 6 if daily_urine else F.col("urine")
     comp = {"vent_min": F.col("pao2fio2_vent_min"), "novent_min": F.col("pao2fio2_novent_min"),
             "platelet_min": F.col("platelet_min"), "bilirubin_max": F.col("bilirubin_max"),

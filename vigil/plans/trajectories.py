@@ -89,9 +89,9 @@ def transitions_recipe_b(spark: SparkSession, source, seed: int = 42) -> DataFra
 
 def state_columns_c(feature_set: int = 45, clean_state: bool = False) -> list[str]:
     """Recipe C state columns: every panel column but ids, bin, score,
-    outcome and training columns; set 43 also drops HCO3 and race. The
-    original keeps the helper columns vaso_total and next_same_patient in
-    the state; ``clean_state`` drops them."""
+    outcome and training columns; set 43 also drops HCO3 and race. By
+    default the helper columns vaso_total and next_same_patient stay in the
+    state (the default 45-feature set); ``clean_state`` drops them."""
     drop = set(NOT_STATE_C)
     if feature_set == 43:
         drop.update(["HCO3", *RACE_COLUMNS])
