@@ -9,6 +9,7 @@ from tests.compare import check_against_sql
 from vigil.plans import (blood_gas, cohort, demographics, gcs, labs, notes, quality, splits, treatments,
                          urine, vitals)
 from vigil.plans.sql_equivalents import BY_QUERY
+from vigil.sources import constraints
 
 PLANS = {
     "eligible_admissions": cohort.eligible_admissions,
@@ -51,6 +52,7 @@ PLANS = {
     "stratified_split": splits.stratified_split,
     "vasopressor_dose_quartiles": treatments.vasopressor_dose_quartiles,
     "echo_reports": notes.echo_reports,
+    "check_constraints": constraints.check_constraints,
 }
 
 
@@ -63,11 +65,7 @@ def test_plan_matches_sql(spark, sf001, name):
     check_against_sql(PLANS[name](spark, sf001), sf001, BY_QUERY[name])
 
 
-NEEDS_PATIENTS = {"eligible_admissions", "demographics", "infection_cohort", "survival_by_episode",
-                  "outcome_by_action", "modal_action_by_outcome"}
-
-
-@pytest.mark.parametrize("name", sorted(set(PLANS) - NEEDS_PATIENTS))
+@pytest.mark.parametrize("name", sorted(PLANS))
 def test_plan_matches_sql_on_odd_rows(spark, odd, name):
     # nulls, repeated rows and repeated keys
     check_against_sql(PLANS[name](spark, odd), odd, BY_QUERY[name])

@@ -723,6 +723,33 @@ SELECT row_id, subject_id, hadm_id,
 FROM n
 """
 
+def _constraint_rules() -> list[str]:
+    from vigil.sources import schemas
+    from vigil.sources.constraints import ITEM_CHILDREN, PARENTS
+
+    def dups(table: str, col: str, kind: str) -> str:
+        return (f"SELECT '{kind}:{table}.{col}' AS rule, CAST(coalesce(sum(c) FILTER (WHERE c > 1), 0) AS BIGINT) "
+                f"AS violations FROM (SELECT {col}, count(*) AS c FROM {table} GROUP BY {col})")
+
+    def orphans(table: str, col: str, parent: str, pcol: str) -> str:
+        return (f"SELECT 'fk:{table}.{col}' AS rule, count(*) AS violations FROM {table} "
+                f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)")
+
+    rules = []
+    for table in schemas.RAW_TABLES:
+        cols = [c for c, _ in schemas.COLUMNS[table]]
+        rules.append(dups(table, "row_id", "pk"))
+        rules += [dups(table, c, "unique") for c in schemas.UNIQUE_KEYS.get(table, [])]
+        rules += [f"SELECT 'notnull:{table}.{c}' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS violations "
+                  f"FROM {table}" for c in schemas.NOT_NULL.get(table, [])]
+        rules += [orphans(table, c, pt, pc) for c, (pt, pc) in PARENTS.items() if c in cols and pt != table]
+        if table in ITEM_CHILDREN:
+            rules.append(orphans(table, "itemid", "d_items", "itemid"))
+    return rules
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(_constraint_rules())
+
 # name of the plan -> statement of what it returns
 BY_QUERY = {
     "eligible_admissions": ELIGIBLE_ADMISSIONS_SQL,
@@ -765,4 +792,5 @@ BY_QUERY = {
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "vasopressor_dose_quartiles": VASOPRESSOR_DOSE_QUARTILES_SQL,
     "echo_reports": ECHO_REPORTS_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
 }
