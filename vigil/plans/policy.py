@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, init_weights, score_q)
@@ -241,3 +241,46 @@ def expected_return(spark: SparkSession, source) -> DataFrame:
         .otherwise(F.col("mean_reward"))
     return agg.select("split", "mean_reward", scaled.alias("expected_return"), "outcome_mean")
 
+
+
+def _distribution(df: DataFrame, action: str, source: str) -> DataFrame:
+    spark = df.sparkSession
+    counts = df.groupBy(F.col(action).alias("action")).agg(F.count(F.lit(1)).alias("count"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    domain = spark.range(25).select(F.col("id").cast("int").alias("action"))
+    d = (domain.join(counts, "action", "left")
+         .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
+         .withColumns({"share": F.col("count") / total,
+                       "fluid_level": F.floor(F.col("action") / 5).cast("int"),
+                       "vaso_level": F.pmod(F.col("action"), F.lit(5)).cast("int")}))
+    # these windows run over the 25 domain rows
+    return d.select(F.lit(source).alias("source"), "action", "count", "share", "fluid_level", "vaso_level",
+                    F.sum("share").over(Window.partitionBy("fluid_level")).alias("fluid_share"),
+                    F.sum("share").over(Window.partitionBy("vaso_level")).alias("vaso_share"))
+
+
+def policy_action_distribution(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
+    """Zero-filled counts and shares of the 25 actions over held-out steps,
+    for the clinicians' and the agent's actions, with the share of each
+    fluid and vasopressor level (the share of an action is the joint share
+    of its two levels)."""
+    ev = evaluate_policy(spark, source, epochs)
+    return (_distribution(ev, "physician_action", "clinician")
+            .unionByName(_distribution(ev, "agent_action", "agent")))
+
+
+def policy_outcome_by_action(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
+    """Survival share of held-out steps per action, for the clinicians' and
+    the agent's actions; NULL where an action is never chosen."""
+    ev = evaluate_policy(spark, source, epochs)
+    domain = spark.range(25).select(F.col("id").cast("int").alias("action"))
+    out = None
+    for col, name in (("physician_action", "clinician"), ("agent_action", "agent")):
+        agg = ev.groupBy(F.col(col).alias("action")).agg(F.count(F.lit(1)).alias("n_rows"),
+                                                         F.avg(1 - F.col("died")).alias("survival"))
+        part = (domain.join(agg, "action", "left")
+                .select(F.lit(name).alias("source"), "action",
+                        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+                        F.col("survival").cast("double")))
+        out = part if out is None else out.unionByName(part)
+    return out
