@@ -55,9 +55,11 @@ def withdrawal_phrase_counts(spark: SparkSession, source) -> DataFrame:
     exploded (at most one row per phrase) and counted per phrase."""
     t = as_tables(spark, source)
     phrases = F.array(*[F.lit(p) for p in C.WITHDRAWAL_PHRASES])
-    low = F.lower(F.col("text"))
-    hits = (t["noteevents"].select("hadm_id", "text").where(F.col("text").isNotNull())
-            .select("hadm_id", F.explode(F.filter(phrases, lambda p: F.instr(low, p) > 0)).alias("phrase")))
+    # lower the text once per note; the phrase test then reads the column
+    notes = (t["noteevents"].select("hadm_id", "text").where(F.col("text").isNotNull())
+             .select("hadm_id", F.lower(F.col("text")).alias("low")))
+    hits = notes.select("hadm_id", F.explode(F.filter(phrases, lambda p: F.instr(F.col("low"), p) > 0))
+                        .alias("phrase"))
     agg = hits.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_notes"),
                                      F.count_distinct("hadm_id").alias("n_admissions"))
     domain = spark.createDataFrame([(p,) for p in C.WITHDRAWAL_PHRASES], "phrase string")
