@@ -155,3 +155,15 @@ def test_loss_log_round_trip(spark, tmp_path):
     path.write_text("Epoch 2 | Loss: 0.5\nnoise line\nEpoch 1 | Loss: 1.25\nEpoch x | Loss: 3\nEpoch 3 | Loss: 2e-3\n")
     got = [(r["epoch"], r["loss"]) for r in read_loss_log(spark, str(path)).collect()]
     assert got == [(1, 1.25), (2, 0.5), (3, 0.002)]
+
+
+def test_td_loss_matches_numpy(spark):
+    from vigil.operators.qnet import td_loss
+    rows = [([0.0, 2.0, 5.0], 1, 0.5, "a"), ([1.0, 1.0, 1.0], 2, 4.0, "a"), ([3.0, 0.0, 0.0], 0, 3.2, "b")]
+    df = spark.createDataFrame(rows, "q array<double>, action int, y double, g string")
+    d = np.array([2.0 - 0.5, 1.0 - 4.0, 3.0 - 3.2])
+    hub = np.where(np.abs(d) <= 1, 0.5 * d * d, np.abs(d) - 0.5)
+    assert td_loss(df, "q", "action", "y").first()["loss"] == pytest.approx(hub.mean())
+    assert td_loss(df, "q", "action", "y", "squared").first()["loss"] == pytest.approx((d * d).mean())
+    per = {r["g"]: r["loss"] for r in td_loss(df, "q", "action", "y", by=["g"]).collect()}
+    assert per["b"] == pytest.approx(hub[2])
