@@ -49,8 +49,15 @@ def test_detector_sees_a_global_window(spark, sf001):
 
 
 def test_scans_prune_columns_and_push_item_filters(spark, sf001):
-    plan = plan_text(vitals.vitals_binned(spark, Tables(spark, sf001)))
+    from vigil.plans.chart import _chart_items
+
+    plan = plan_text(_chart_items(Tables(spark, sf001)))
     scan = [line for line in plan.split("\n") if "chartevents.parquet" in line][0]
     assert "PushedFilters: [In(itemid" in scan
-    read = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
-    assert len(read.split(",")) <= 6
+    read = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
+    assert len(read.split(",")) == 6
+
+
+def test_domains_read_the_shared_chart_stage(spark, sf001):
+    plan = plan_text(vitals.vitals_binned(spark, Tables(spark, sf001)))
+    assert "chartevents.parquet" not in plan

@@ -16,6 +16,7 @@ from vigil.operators.temporal import (anchor_window, assign_bins, interval_join,
                                       nearest_in_group)
 from vigil.plans import concepts as C
 from vigil.plans.cohort import _infection_onset, day_one_stays, grid, stays
+from vigil.plans.chart import chart_items
 from vigil.sources.tables import Tables, as_tables
 
 ADM = ["subject_id", "hadm_id"]
@@ -84,7 +85,7 @@ def charted_fio2(t: Tables) -> DataFrame:
     pct = (F.when(i == 223835, F.when((v > 0) & (v <= 1), v * 100).when((v >= 21) & (v <= 100), v))
            .when(i.isin(3420, 3422), v)
            .when((i == 190) & (v > 0.2) & (v < 1), v * 100))
-    ce = (t["chartevents"].select("icustay_id", "itemid", "charttime", "valuenum", "error")
+    ce = (chart_items(t).select("icustay_id", "itemid", "charttime", "valuenum", "error")
           .where(F.col("itemid").isin(list(C.FIO2_CHART)) & F.col("icustay_id").isNotNull()
                  & (F.col("error").isNull() | (F.col("error") == 0))))
     return ce.select("icustay_id", "charttime", pct.alias("fio2_chart")).where(F.col("fio2_chart").isNotNull())
@@ -93,7 +94,7 @@ def charted_fio2(t: Tables) -> DataFrame:
 def charted_spo2(t: Tables) -> DataFrame:
     """Valid SpO2 chart values (0, 100] as (icustay_id, charttime, spo2)."""
     v = F.col("valuenum")
-    return (t["chartevents"].select("icustay_id", "itemid", "charttime", "valuenum", "error")
+    return (chart_items(t).select("icustay_id", "itemid", "charttime", "valuenum", "error")
             .where(F.col("itemid").isin(list(C.SPO2_ITEMS)) & F.col("icustay_id").isNotNull()
                    & (F.col("error").isNull() | (F.col("error") == 0)) & (v > 0) & (v <= 100))
             .select("icustay_id", "charttime", v.alias("spo2")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigil.operators.temporal import assign_bins
 from vigil.plans import concepts as C
 from vigil.plans.cohort import _infection_onset, grid
+from vigil.plans.chart import chart_items
 from vigil.sources.tables import Tables, as_tables
 
 BIN = ["icustay_id", "hour_offset"]
@@ -75,7 +76,7 @@ def volume_rows(t: Tables, exclude_classified_from_other: bool = False) -> DataF
     coll_mv = live.where(item.isin(list(COLLOID_MV)) & amount.isNotNull() & (amount > 0) & coll_ok).select(
         "icustay_id", F.col("starttime").alias("t"), F.lit("colloid").alias("cls"),
         F.round(_to_ml(amount)).alias("ml"))
-    ce = (t["chartevents"].select("icustay_id", "itemid", "charttime", "valuenum")
+    ce = (chart_items(t).select("icustay_id", "itemid", "charttime", "valuenum")
           .where(F.col("itemid").isin(list(COLLOID_CHART)) & F.col("icustay_id").isNotNull()
                  & (F.col("valuenum") > 100) & (F.col("valuenum") < 2000)))
     coll_ce = ce.select("icustay_id", F.col("charttime").alias("t"), F.lit("colloid").alias("cls"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil.operators.temporal import anchor_window, assign_bins, previous_within
 from vigil.plans import concepts as C
 from vigil.plans.cohort import _infection_onset, day_one_stays, grid
+from vigil.plans.chart import chart_items
 from vigil.sources.tables import Tables, as_tables
 
 PARTS = ("motor", "verbal", "eyes")
@@ -18,7 +19,7 @@ def gcs_rows(t: Tables) -> DataFrame:
     """Coma-scale chart rows as (icustay_id, charttime, part, score); a
     verbal answer recorded as intubated scores 0."""
     codes = [*C.GCS_MOTOR, *C.GCS_VERBAL, *C.GCS_EYES]
-    ev = (t["chartevents"].select("icustay_id", "itemid", "charttime", "value", "valuenum", "error")
+    ev = (chart_items(t).select("icustay_id", "itemid", "charttime", "value", "valuenum", "error")
           .where(F.col("itemid").isin(codes) & (F.col("error").isNull() | (F.col("error") == 0))
                  & F.col("icustay_id").isNotNull()))
     part = (F.when(F.col("itemid").isin(list(C.GCS_MOTOR)), "motor")

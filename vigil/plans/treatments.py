@@ -12,6 +12,7 @@ from vigil.operators.rank import exact_quantiles
 from vigil.operators.temporal import assign_bins
 from vigil.plans import concepts as C
 from vigil.plans.cohort import _infection_onset, grid
+from vigil.plans.chart import chart_items
 from vigil.sources.tables import Tables, as_tables
 
 BIN = ["icustay_id", "hour_offset"]
@@ -124,7 +125,7 @@ def vasopressor_dose_quartiles(spark: SparkSession, source) -> DataFrame:
 
 def weight_rows(t: Tables) -> DataFrame:
     kg = list(C.WEIGHT_KG)
-    ev = (t["chartevents"].select("icustay_id", "itemid", "charttime", "valuenum", "error")
+    ev = (chart_items(t).select("icustay_id", "itemid", "charttime", "valuenum", "error")
           .where(F.col("itemid").isin([*kg, *C.WEIGHT_LB, *C.WEIGHT_OZ])
                  & (F.col("error").isNull() | (F.col("error") == 0))
                  & F.col("valuenum").isNotNull() & (F.col("valuenum") != 0)

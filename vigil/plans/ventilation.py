@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vigil.operators.temporal import anchor_window, assign_bins
 from vigil.plans import concepts as C
 from vigil.plans.cohort import _infection_onset, day_one_stays, grid
+from vigil.plans.chart import chart_items
 from vigil.sources.tables import Tables, as_tables
 
 BIN = ["icustay_id", "hour_offset"]
@@ -72,7 +73,7 @@ def _flag(c: Column) -> Column:
 
 def vent_chart_flags(t: Tables) -> DataFrame:
     """Per chart row: the four ventilation flags (0/1)."""
-    ce = (t["chartevents"].select("icustay_id", "itemid", "charttime", "value", "error")
+    ce = (chart_items(t).select("icustay_id", "itemid", "charttime", "value", "error")
           .where(F.col("itemid").isin(list(ALL_ITEMS)) & F.col("value").isNotNull()
                  & F.col("icustay_id").isNotNull() & (F.col("error").isNull() | (F.col("error") == 0))))
     i, v = F.col("itemid"), F.col("value")

@@ -11,6 +11,7 @@ from vigil.operators.impute import Ladder, impute_ladder
 from vigil.operators.temporal import anchor_window, assign_bins
 from vigil.plans import concepts as C
 from vigil.plans.cohort import day_one_stays, grid, stays
+from vigil.plans.chart import chart_items
 from vigil.sources.tables import Tables, as_tables
 
 STAY = ["icustay_id"]
@@ -27,7 +28,7 @@ def vital_events(t: Tables, concepts=C.VITALS) -> DataFrame:
 
     The item filter is one IN list, pushed into the Parquet scan."""
     codes = sorted({c for k in concepts for c in k.codes})
-    ev = (t["chartevents"].select("icustay_id", "itemid", "charttime", "valuenum", "error")
+    ev = (chart_items(t).select("icustay_id", "itemid", "charttime", "valuenum", "error")
           .where(F.col("itemid").isin(codes) & no_error() & F.col("valuenum").isNotNull()
                  & F.col("icustay_id").isNotNull()))
     v = F.col("valuenum")
