@@ -26,10 +26,12 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="vigil-tests-")
     session = build_session(
         "vigil-tests", master="local[4]", shuffle_partitions=8,
-        conf={"spark.checkpoint.dir": os.path.join(scratch, "shared"),
-              "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
               "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    # the shared folder comes from the session; a scratch one only where none is named
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 

@@ -108,3 +108,49 @@ def test_forest_recovers_planted_signal(spark):
            selection.permutation_importance(model, held, ["f0", "f1"]).collect()}
     assert imp["f0"] > imp["f1"]
     assert selection._accuracy(model.transform(held)) == 1.0
+
+
+def test_filling_keeps_observed_values(spark, tables):
+    binned = {(r["icustay_id"], r["hour_offset"]): r for r in vitals_binned_rows(spark, tables)}
+    from vigil.plans import vitals
+    for r in vitals.vitals_imputed(spark, tables).collect():
+        b = binned[(r["icustay_id"], r["hour_offset"])]
+        for c in ("hr", "sbp", "dbp", "mbp", "rr", "temp", "spo2", "glucose"):
+            if b[f"{c}_mean"] is not None:
+                assert r[c] == pytest.approx(b[f"{c}_mean"]) and r[f"{c}_imputed"] == 0
+            else:
+                assert r[c] is not None and r[f"{c}_imputed"] == 1
+
+
+def vitals_binned_rows(spark, tables):
+    from vigil.plans import vitals
+    return vitals.vitals_binned(spark, tables).collect()
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from vigil.operators.rank import exact_quantiles
+    from vigil.operators.temporal import assign_bins, latest_before, pair_onsets
+    from vigil.plans.cohort import _cultures
+
+    t = Tables(spark, sf001)
+    chart = t["chartevents"].select("icustay_id", "charttime", "valuenum").where(F.col("icustay_id").isNotNull())
+    micro = _cultures(t).select("icustay_id", F.col("charttime").alias("t"))
+    abx = t["inputevents_mv"].select("icustay_id", F.col("starttime").alias("t")).where(F.col("icustay_id").isNotNull())
+    anchors = chart.groupBy("icustay_id").agg(F.min("charttime").alias("a"))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    got = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            onset = sorted(tuple(r) for r in pair_onsets(micro, abx, ["icustay_id"], "t", 72, 24).collect())
+            binned = sorted(tuple(r) for r in assign_bins(chart, anchors, ["icustay_id"], "charttime", "a")
+                            .groupBy("icustay_id", "hour_offset").agg(F.count("*"), F.sum("valuenum")).collect())
+            asof = sorted(tuple(r) for r in latest_before(anchors, chart, ["icustay_id"], "a", "charttime", "valuenum",
+                                                          2.0, "v", "vt").collect())
+            q = sorted(tuple(r) for r in exact_quantiles(chart, ["icustay_id"], "valuenum", {"m": 0.5}).collect())
+            got.append((onset, binned, asof, q))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert got[0][0] == got[1][0] and got[0][2] == got[1][2] and got[0][3] == got[1][3]
+    for (k1, *a), (k2, *b) in zip(got[0][1], got[1][1]):
+        assert k1 == k2 and a[0] == b[0] and a[1] == b[1] and a[2] == pytest.approx(b[2])

@@ -96,3 +96,23 @@ def input_fingerprint(spark: SparkSession, root: str) -> str:
         st = it.next()
         entries.append(f"{st.getPath().toString()[len(base):]}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+_CODE_DIGEST: str | None = None
+
+
+def code_digest() -> str:
+    """Digest of this package's source files: written stages are keyed by it,
+    so a changed pipeline never reads stages written by another version."""
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        root = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha1()
+        for dirpath, _, files in sorted(os.walk(root)):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                path = os.path.join(dirpath, name)
+                h.update(os.path.relpath(path, root).encode())
+                with open(path, "rb") as fh:
+                    h.update(fh.read())
+        _CODE_DIGEST = h.hexdigest()[:12]
+    return _CODE_DIGEST

@@ -33,12 +33,11 @@ class Tables:
 
     @property
     def fingerprint(self) -> str:
-        """Digest of the input files and of this package's version."""
+        """Digest of the input files and of this package's code."""
         if self._fingerprint is None:
-            from vigil import __version__
-            from vigil.session import input_fingerprint
+            from vigil.session import code_digest, input_fingerprint
 
-            self._fingerprint = f"{input_fingerprint(self.spark, self.root)}-{__version__}"
+            self._fingerprint = f"{input_fingerprint(self.spark, self.root)}-{code_digest()}"
         return self._fingerprint
 
     def stage_path(self, job: str, *keys: str) -> str:
