@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Small stages read by many plans: written once (or cached when no shared
 # folder is configured) so each later plan reads them instead of embedding
 # their whole lineage again.
-SHARED_STAGES = frozenset({"infection_onset", "cohort_grid", "chart_items", "vitals_binned", "vitals_imputed",
+SHARED_STAGES = frozenset({"infection_onset", "infection_cohort", "cohort_grid", "chart_items", "vitals_binned", "vitals_imputed",
                            "labs_binned", "blood_gas_binned_draws", "gcs_binned", "ventilation_binned",
                            "urine_output_binned", "vasopressor_rates_binned"})
 
