@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,24 +43,23 @@ def build_session(app: str = "vigil", master: str | None = None,
     return builder.getOrCreate()
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for materialized tables and stream checkpoints.
+    """The cluster-wide folder for written stages, tables and stream checkpoints.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Jobs that must cut lineage or keep state write below it, so
-    they survive the loss of any executor.
+    directory). A single-machine session that names none gets a new folder
+    of its own; on a cluster a missing setting is an error, since a folder
+    of one machine would hide its files from the other executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^]]*\])?", master):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that persist state")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-shared-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that persist state")
     return path.rstrip("/")
 
 

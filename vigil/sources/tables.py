@@ -13,9 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Small stages read by many plans: written once (or cached when no shared
-# folder is configured) so each later plan reads them instead of embedding
-# their whole lineage again.
+# Small stages read by many plans: written once, so each later plan reads them
+# instead of embedding their whole lineage again.
 SHARED_STAGES = frozenset({"infection_onset", "infection_cohort", "cohort_grid", "chart_items", "vitals_binned", "vitals_imputed",
                            "labs_binned", "blood_gas_binned_draws", "gcs_binned", "ventilation_binned",
                            "urine_output_binned", "vasopressor_rates_binned"})
@@ -72,21 +71,15 @@ class Tables:
         job over the same inputs) reads a finished stage instead of
         rebuilding it.
         """
-        from vigil.session import has_shared_dir, path_exists
+        from vigil.session import path_exists
 
-        if name in self._written:
-            return self._stages[name]
-        self._written.add(name)
-        if has_shared_dir(self.spark):
+        if name not in self._written:
+            self._written.add(name)
             out = self.stage_path("stages", name)
             if not path_exists(self.spark, out + "/_SUCCESS"):
                 df = self._stages[name] if name in self._stages else build(self)
                 df.write.mode("overwrite").parquet(out)
             self._stages[name] = self.spark.read.parquet(out)
-        else:
-            # no shared folder: keep the stage in executor memory instead
-            df = self._stages[name] if name in self._stages else build(self)
-            self._stages[name] = df.cache()
         return self._stages[name]
 
     def override(self, name: str, df: DataFrame) -> "Tables":
