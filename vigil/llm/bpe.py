@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 import regex
 
@@ -29,59 +30,52 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if word in ranks:
         return [ranks[word]]
-    count = len(word)
-    none = 1 << 62
+    count, get, none = len(word), ranks.get, 1 << 62
     size = 1 << (count - 1).bit_length()
-    after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-
-    def pair(at: int) -> int:
-        """Rank and position of the pair that starts here, as one number."""
-        middle = after[at]
-        if middle >= count:
-            return none
-        rank = ranks.get(word[at:after[middle]])
-        return none if rank is None else rank * count + at
-
-    tree = [none] * size + [pair(at) for at in range(count)] + [none] * (size - count)
+    ends, before = list(range(1, count + 1)), list(range(-1, count - 1))
+    # a rank and its position are one number, so the leftmost of equal ranks is the least
+    tree = [none] * (2 * size)
+    for at in range(count - 1):
+        rank = get(word[at:at + 2])
+        if rank is not None:
+            tree[size + at] = rank * count + at
     for node in range(size - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
 
-    def update(at: int, value: int) -> None:
-        node = size + at
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            value = value if value < other else other
-            node >>= 1
-            if tree[node] == value:
-                return
-            tree[node] = value
-
     while tree[1] != none:
         at = tree[1] % count
-        gone = after[at]
-        after[at] = after[gone]
-        if after[at] < count:
-            before[after[at]] = at
-        update(gone, none)
-        update(at, pair(at))
-        if at:
-            update(before[at], pair(before[at]))
+        gone = ends[at]
+        end = ends[at] = ends[gone]
+        if end < count:
+            before[end] = at
+        for living in (gone, at, before[at]):
+            if living < 0:
+                break
+            middle = ends[living]
+            rank = None if living == gone or middle >= count else get(word[living:ends[middle]])
+            value = none if rank is None else rank * count + living
+            node = size + living
+            while node and tree[node] != value:
+                tree[node] = value
+                other = tree[node ^ 1]
+                value = value if value < other else other
+                node >>= 1
     ids, at = [], 0
     while at < count:
-        ids.append(ranks[word[at:after[at]]])
-        at = after[at]
+        ids.append(ranks[word[at:ends[at]]])
+        at = ends[at]
     return ids
 
 
 def bpe_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     """Encode whole texts to little-endian unsigned 32-bit ids; known pieces are remembered."""
     words = regex.compile(PATTERN).findall
+    # pieces that differ in punctuation share their word
+    merge = lru_cache(100_000)(lambda word: array("I", merge_bytes(word.encode(), ranks)).tobytes())
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [array("I", [i for word in words(piece) for i in merge_bytes(word.encode(), ranks)]).tobytes()
-                for piece in pieces]
+        return [b"".join(map(merge, words(piece))) for piece in pieces]
 
     return text_encoder(encode)
 

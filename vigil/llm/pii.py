@@ -19,10 +19,12 @@ Span = tuple[int, int, int]  # start, end, number of the kind
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]+){3}")  # from the start of a number, to try none twice
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]")
+#: characters that may be listed in glyphs()
+UNUSUAL = re.compile("[^\x00-\xac\xae-\xff]")
 
 #: letters and marks that pass for ASCII ones, where no Unicode rule says so
 LOOK_ALIKES = dict(zip("аеорсхуіјѕԁһԛԝАВЕКМНОРСТХІЈЅοανρικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‑‒–—−․∙",
@@ -82,9 +84,8 @@ def glyphs() -> dict[str, str]:
 
 
 @cache
-def rewriter() -> tuple[re.Pattern, re.Pattern]:
-    """The pattern of everything that is rewritten, and that of single characters."""
-    single = "[" + re.escape("".join(glyphs())) + "]"
+def rewriter() -> re.Pattern:
+    """The pattern of everything that may be rewritten."""
     number = "(?:" + "|".join(SPELLED) + ")"
     sign = r"\s?[(\[{<]\s?(?:%s)\s?[)\]}>]\s?|(?<=\w)\s(?:%s)\s(?=%s)"
     # a bare "at" counts only before a name that goes on with a dot, written in either way
@@ -92,8 +93,8 @@ def rewriter() -> tuple[re.Pattern, re.Pattern]:
     dot = sign % (r"dot|\.", "dot", r"\w")
     return re.compile(
         rf"(?P<at>{at})|(?P<dot>{dot})|(?P<plus>\bplus\s(?={number}|[0-9]))"
-        rf"|(?<![^\W\d_])(?P<number>{number})(?![^\W\d_])(?:[\s-](?={number}(?![^\W\d_])))?|(?P<single>{single})",
-        re.IGNORECASE), re.compile(single)
+        rf"|(?<![^\W\d_])(?P<number>{number})(?![^\W\d_])(?:[\s-](?={number}(?![^\W\d_])))?|(?P<single>{UNUSUAL.pattern})",
+        re.IGNORECASE)
 
 
 def rewritten(text: str) -> tuple[str, list[int], list[int], list[bool]]:
@@ -106,12 +107,14 @@ def rewritten(text: str) -> tuple[str, list[int], list[int], list[bool]]:
         ends.extend(range(done + 1, stop + 1))
         changed.extend([False] * (stop - done))
 
-    for found in rewriter()[0].finditer(text):
+    for found in rewriter().finditer(text):
+        kind = found.lastgroup
+        if kind == "single" and found[0] not in glyphs():
+            continue
         keep(found.start())
         done = found.end()
-        kind = found.lastgroup
         plain = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or (
-            SPELLED[found[kind].lower()] if kind == "number" else glyphs().get(found[0], found[0]))
+            SPELLED[found[kind].lower()] if kind == "number" else glyphs()[found[0]])
         if plain:
             out.append(plain)
             starts.append(found.start())
@@ -125,7 +128,7 @@ def disguised(text: str) -> bool:
     """Whether anything in the text may be worth rewriting."""
     lower = text.lower()
     return ("dot" in lower or re.search(r"[(\[{<]\s?(?:at|@|\.)\s?[)\]}>]", lower) is not None
-            or (not text.isascii() and rewriter()[1].search(text) is not None)
+            or (not text.isascii() and not glyphs().keys().isdisjoint(UNUSUAL.findall(text)))
             or any(word in lower for word in TELLING) and SPELLED_RUN.search(lower) is not None)
 
 

@@ -21,8 +21,10 @@ class CountingTrie:
     """
 
     def __init__(self, scores: dict[str, float], most_nodes: int = 1_500_000):
-        self.scores, self.most_nodes = scores, most_nodes
-        self.longest = max(map(len, scores), default=1)
+        self.most_nodes = most_nodes
+        #: every ending of a piece, with the score of those that are pieces themselves
+        self.endings: dict[str, float | None] = dict.fromkeys(
+            (piece[i:] for piece in scores for i in range(len(piece))), None) | scores
         self.unknown = min(scores.values(), default=0.0) - UNKNOWN
         self._clear()
 
@@ -39,16 +41,16 @@ class CountingTrie:
             following = self.children[node].get(letter)
             if following is None:
                 best, tokens = -inf, 0
-                for start in range(max(0, end - self.longest), end):
-                    gain = self.scores.get(word[start:end])
-                    if gain is None and start == end - 1:
-                        gain, more = self.unknown, len(letter.encode())
-                    elif gain is None:
-                        continue
-                    else:
-                        more = 1
-                    if self.score[path[start]] + gain > best:
-                        best, tokens = self.score[path[start]] + gain, self.tokens[path[start]] + more
+                if self.endings.get(letter) is None:
+                    best = self.score[path[end - 1]] + self.unknown
+                    tokens = self.tokens[path[end - 1]] + len(letter.encode())
+                for start in range(end - 1, -1, -1):
+                    part = word[start:end]
+                    if part not in self.endings:
+                        break  # no piece ends like this, nor like anything longer
+                    gain = self.endings[part]
+                    if gain is not None and self.score[path[start]] + gain > best:
+                        best, tokens = self.score[path[start]] + gain, self.tokens[path[start]] + 1
                 following = self.children[node][letter] = len(self.score)
                 self.children.append({})
                 self.score.append(best)

@@ -23,21 +23,21 @@ def split_pieces(text: str) -> list[str]:
     return PIECE_START.split(text) if JOINED_SPACE.search(text) else text.split(" ")
 
 
-class PieceMemo(dict):
+class PieceMemo:
     """Encoded pieces by text; emptied when full, which changes no result."""
 
     def __init__(self, prefix: str, encode: Callable[[list[str]], list[bytes]], capacity: int = 400_000):
-        super().__init__()
         self.prefix, self.encode, self.capacity = prefix, encode, capacity
+        self.known: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> bytes:
-        missing = list(set(pieces).difference(self))
+        missing = list(set(pieces).difference(self.known))
         if missing:
-            if len(self) + len(missing) > self.capacity:
-                self.clear()
+            if len(self.known) + len(missing) > self.capacity:
+                self.known.clear()
                 missing = list(set(pieces))
-            self.update(zip(missing, self.encode([self.prefix + piece for piece in missing])))
-        return b"".join(map(self.__getitem__, pieces))
+            self.known.update(zip(missing, self.encode([self.prefix + piece for piece in missing])))
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 def text_encoder(encode: Callable[[list[str]], list[bytes]]) -> Callable[[str], bytes]:

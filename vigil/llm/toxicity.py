@@ -1,6 +1,7 @@
 """Toxicity scores from a counterfactually regularised word model.
 
-The classifier is a logistic regression on the words of a text. For labelled
+The classifier is a logistic regression on the words of a text and on how they
+begin, since inflected languages vary their endings. For labelled
 texts that name a group of people, the text is repeated with the group swapped
 for another, and a difference between the two scores is penalised, so neutral
 mentions of a group do not raise the score.
@@ -35,22 +36,30 @@ def words_of(text: str) -> set[str]:
     return set(text.lower().translate(SEPARATORS).split())
 
 
-def fit(texts: list[set[str]], labels: np.ndarray, most_words: int = 4000, ridge: float = 0.02,
+def traits(words: set[str]) -> set[str]:
+    """Words, and the first four to six letters of longer ones, marked by a dash."""
+    return words.union(*({word[:n] + "-" for word in words if len(word) > n} for n in (4, 5, 6)))
+
+
+def fit(texts: list[set[str]], labels: np.ndarray, most_words: int = 1000, ridge: float = 0.001,
         fairness: float = 1.0, steps: int = 300) -> tuple[float, dict[str, float]]:
-    """Bias and word weights of the regularised logistic regression.
+    """Bias and weights by trait of the regularised logistic regression.
 
-    Words are scaled by their log ratio between the classes, which keeps the
-    fit sound on few labels; the ``most_words`` most telling ones are used.
+    Only traits that are more frequent in toxic texts take part, with weights of
+    zero or more: no amount of harmless words makes up for an insult. They are
+    scaled by their log ratio between the classes, which keeps the fit sound
+    on few labels, and the ``most_words`` most telling ones are used.
     ``fairness`` weighs the squared change of the score when groups are swapped.
     """
-    in_class = [Counter(word for words, label in zip(texts, labels) if label == kind for word in words)
+    in_class = [Counter(trait for words, label in zip(texts, labels) if label == kind for trait in traits(words))
                 for kind in (0, 1)]
     totals = [max(1, int((labels == kind).sum())) for kind in (0, 1)]
     ratio = {word: float(np.log((in_class[1][word] + 0.5) / (totals[1] + 1))
                          - np.log((in_class[0][word] + 0.5) / (totals[0] + 1)))
-             for word in in_class[0].keys() | in_class[1].keys()
-             if in_class[0][word] + in_class[1][word] >= 3}
-    telling = sorted(ratio, key=lambda w: (-abs(ratio[w]) * (in_class[0][w] + in_class[1][w]) ** 0.5, w))
+             for word in in_class[1]
+             if in_class[1][word] >= 3}
+    ratio = {word: value for word, value in ratio.items() if value > 0}
+    telling = sorted(ratio, key=lambda w: (-ratio[w] * in_class[1][w] ** 0.5, w))
     vocabulary = sorted({*telling[:most_words], *(SWAPS.keys() & ratio.keys())})
     number = {word: i for i, word in enumerate(vocabulary)}
     scale = np.array([ratio[word] for word in vocabulary])
@@ -58,7 +67,7 @@ def fit(texts: list[set[str]], labels: np.ndarray, most_words: int = 4000, ridge
     def matrix(rows: list[set[str]]) -> np.ndarray:
         out = np.zeros((len(rows), len(vocabulary)), "f4")
         for row, words in zip(out, rows):
-            row[[number[word] for word in words & number.keys()]] = 1
+            row[[number[trait] for trait in traits(words) & number.keys()]] = 1
         return out * scale
 
     features = matrix(texts)
@@ -74,7 +83,7 @@ def fit(texts: list[set[str]], labels: np.ndarray, most_words: int = 4000, ridge
         slope = np.append(slope, error.mean())
         speed, spread = 0.9 * speed + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         move = 0.05 * (speed / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - float(move[-1])
+        weights, bias = np.maximum(0, weights - move[:-1]), bias - float(move[-1])
     return bias, {word: float(w) for word, w in zip(vocabulary, weights * scale) if abs(w) > 1e-6}
 
 
@@ -108,7 +117,7 @@ def score(text: Column, model: tuple[float, dict[str, float]]) -> Column:
     known = weights.keys()
 
     def one(text: str | None) -> float:
-        total = bias + sum(sorted(weights[word] for word in known & words_of(text or "")))
+        total = bias + sum(sorted(weights[trait] for trait in known & traits(words_of(text or ""))))
         return 1 / (1 + exp(-min(30.0, max(-30.0, total))))
 
     @F.pandas_udf("double")
