@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import regex
 
@@ -15,6 +15,7 @@ from vigil.llm.tokens import text_encoder
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@cache
 def read_ranks(rank_file: str) -> dict[bytes, int]:
     """Token bytes and their ranks from lines of base64 and number."""
     with open(rank_file, "rb") as lines:
@@ -68,9 +69,13 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def bpe_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
-    """Encode whole texts to little-endian unsigned 32-bit ids; known pieces are remembered."""
-    words = regex.compile(PATTERN).findall
+@cache
+def bpe_encoder(rank_file: str) -> Callable[[str], bytes]:
+    """Encode whole texts to little-endian unsigned 32-bit ids.
+
+    Kept as long as the worker process; known pieces are remembered.
+    """
+    words, ranks = regex.compile(PATTERN).findall, read_ranks(rank_file)
     # pieces that differ in punctuation share their word
     merge = lru_cache(100_000)(lambda word: array("I", merge_bytes(word.encode(), ranks)).tobytes())
 
@@ -80,7 +85,8 @@ def bpe_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     return text_encoder(encode)
 
 
-def bpe_decoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+@cache
+def bpe_decoder(rank_file: str) -> Callable[[bytes], bytes]:
     """The bytes of encoded ids."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
     return lambda ids: b"".join(map(tokens.__getitem__, array("I", ids)))

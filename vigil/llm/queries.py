@@ -86,11 +86,10 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded by byte-level BPE ranks and decoded again, as digests."""
-    ranks_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    rank_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
     def make():
-        ranks = bpe.read_ranks(ranks_file)
-        encode, decode = bpe.bpe_encoder(ranks), bpe.bpe_decoder(ranks)
+        encode, decode = bpe.bpe_encoder(rank_file), bpe.bpe_decoder(rank_file)
 
         def row(text: str) -> tuple:
             ids = encode(text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import cache
 from math import inf
 
 #: a word with the blanks before it, blanks at the end of a line, or a line break
@@ -63,7 +64,7 @@ class CountingTrie:
 class WordCounts(dict):
     """Stored counts of the words seen so far; emptied when full."""
 
-    def __init__(self, trie: CountingTrie, capacity: int = 400_000):
+    def __init__(self, trie: CountingTrie, capacity: int = 800_000):
         super().__init__()
         self.trie, self.capacity = trie, capacity
 
@@ -74,10 +75,12 @@ class WordCounts(dict):
         return count
 
 
+@cache
 def unigram_counter(model_file: str) -> Callable[[str], tuple[int, int]]:
     """(words, tokens) of a text, by the pieces and scores of a sentencepiece model file.
 
-    The text gets a leading blank, as the model's own encoder gives it.
+    The text gets a leading blank, as the model's own encoder gives it. Kept as
+    long as the worker process, with the trie and the counts of known words.
     """
     from sentencepiece import SentencePieceProcessor
 

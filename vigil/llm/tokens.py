@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from functools import cache
 
 #: a blank in front of white space or the end, where the space does not start a new piece
 JOINED_SPACE = re.compile(r" (?:\s|\Z)")
@@ -26,7 +27,7 @@ def split_pieces(text: str) -> list[str]:
 class PieceMemo:
     """Encoded pieces by text; emptied when full, which changes no result."""
 
-    def __init__(self, prefix: str, encode: Callable[[list[str]], list[bytes]], capacity: int = 400_000):
+    def __init__(self, prefix: str, encode: Callable[[list[str]], list[bytes]], capacity: int = 1_000_000):
         self.prefix, self.encode, self.capacity = prefix, encode, capacity
         self.known: dict[str, bytes] = {}
 
@@ -51,8 +52,12 @@ def text_encoder(encode: Callable[[list[str]], list[bytes]]) -> Callable[[str],
     return ids
 
 
+@cache
 def file_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
-    """The ids of a text by a byte-level BPE file of the tokenizers library, without special tokens."""
+    """The ids of a text by a byte-level BPE file of the tokenizers library, without special tokens.
+
+    Kept as long as the worker process, so later tasks find known pieces.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
