@@ -77,7 +77,7 @@ def bpe_encoder(rank_file: str) -> Callable[[str], bytes]:
     """
     words, ranks = regex.compile(PATTERN).findall, read_ranks(rank_file)
     # pieces that differ in punctuation share their word
-    merge = lru_cache(100_000)(lambda word: array("I", merge_bytes(word.encode(), ranks)).tobytes())
+    merge = lru_cache(300_000)(lambda word: array("I", merge_bytes(word.encode(), ranks)).tobytes())
 
     def encode(pieces: list[str]) -> list[bytes]:
         return [b"".join(map(merge, words(piece))) for piece in pieces]
