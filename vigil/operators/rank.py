@@ -1,10 +1,11 @@
 """Exact ordinal ranks and quantiles without a single-task window.
 
 A window with no PARTITION BY (or one partitioned by a hot key) moves a
-whole group into one task. ``rank_within`` instead range-partitions rows by
-(group, order) so a large group spreads over many partitions, numbers rows
-inside each partition, and adds the counts of the group's rows in earlier
-partitions (a table of at most partitions + groups rows).
+whole group into one task. ``rank_within`` cuts the rows into ranges of
+(group, order) at edges that a sample gives, numbers the rows of each range in
+a task of its own, and adds the counts of the group's earlier ranges (a table
+of at most ranges + groups rows). The edges are fixed before any row is
+numbered, so every pass over the rows sees the same ranges.
 """
 
 from __future__ import annotations
@@ -13,32 +14,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-
-def _cols(xs):
-    return [F.col(x) if isinstance(x, str) else x for x in xs]
-
-
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col: str = "rank",
+from pyspark.sql.types import ArrayType, StructType
+
+# sampled rows per range; the sample is all that reaches the driver
+SAMPLED = 64
+
+
+def _range_number(df: DataFrame, columns: Sequence[str], ranges: int) -> Column:
+    """The range that a row falls into, by edges drawn from a random sample."""
+    keys = df.select(*columns)
+    sample = keys.orderBy(F.rand(17)).limit(SAMPLED * ranges).orderBy(*columns).collect()
+    edges = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
+    if not edges:
+        return F.lit(0)
+    kind = StructType(keys.schema.fields)
+    literals = F.array(*(F.struct(*(F.lit(value).cast(field.dataType).alias(field.name)
+                                    for value, field in zip(edge, kind))) for edge in edges))
+    row = F.struct(*columns).cast(kind)
+    return F.size(F.filter(literals.cast(ArrayType(kind)), lambda edge: edge <= row))
+
+
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, out: str,
+             ranges: int | None = None) -> DataFrame:
+    """The sum of ``amount`` over a group's rows up to and including each row."""
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.withColumns({"_range": _range_number(df, [*keys, *order], ranges), "_amount": amount})
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (cut.groupBy(*keys, "_range").agg(F.sum("_amount").alias("_sum"))
+            .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+            .select(*(F.col(key).alias(f"_key{i}") for i, key in enumerate(keys)),
+                    F.col("_range").alias("_of"), "_before"))
+    same = F.col("_range") == F.col("_of")
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_key{i}"))
+    return (cut.withColumn("_within", F.sum("_amount").over(within)).join(sums, same)
+            .withColumn(out, (F.col("_within") + F.col("_before")).cast("long"))
+            .drop("_range", "_amount", "_within", "_before", "_of", *(f"_key{i}" for i in range(len(keys)))))
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """1-based ordinal rank of each row within its ``keys`` group by ``order``.
 
     ``order`` should be a total order (add a unique tie-breaker); tied rows
     otherwise receive consecutive ranks in an arbitrary order.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [*_cols(keys), *_cols(order)]
-    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
-    blocks = (ranged.groupBy("_pid", *keys)
-              .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    out = ranged.join(blocks.select("_pid", *keys, "_first", "_before"), ["_pid", *keys], "inner")
-    return (out.withColumn(rank_col, (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
-                           .cast("long"))
-            .drop("_pid", "_pos", "_first", "_before"))
+    return _running(df, keys, order, F.lit(1), rank_col, num_partitions)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -47,30 +69,26 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     (the definition of numpy's default, Spark's ``percentile`` and DuckDB's
     ``quantile_cont``), one row per group with one column per name in probs.
 
-    Only the two order statistics around each requested position are kept
-    after ranking, so memory never holds a group's values.
+    Equal values are counted first, so a value that most rows share is one
+    row, and only the two order statistics around each position are kept.
     """
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_within(base, keys, ["_v"], "_r")
+    distinct = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = _running(distinct, keys, ["_v"], F.col("_c"), "_end")
     names = list(probs)
-    targets = (counts
+    targets = (distinct.groupBy(*keys).agg(F.sum("_c").alias("_n"))
                .withColumn("_q", F.explode(F.array(*[
                    F.struct(F.lit(k).alias("name"), F.lit(float(p)).alias("p")) for k, p in probs.items()])))
-               .withColumn("_h", (F.col("_n") - 1) * F.col("_q.p")))
-    targets = targets.withColumns({"_lo": F.floor("_h") + 1, "_hi": F.ceil("_h") + 1,
-                                   "_frac": F.col("_h") - F.floor("_h")})
-    wanted = (targets.select(*keys, "_q", "_frac", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"),
-                             "_lo", "_hi"))
-    picked = wanted.join(ranked, [*keys, "_r"], "inner")
-    agg = (picked.groupBy(*keys, F.col("_q.name").alias("_name"))
-           .agg(F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-                F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
-                F.first("_frac").alias("_frac")))
+               .withColumn("_h", (F.col("_n") - 1) * F.col("_q.p"))
+               .select(*keys, F.col("_q.name").alias("_name"), (F.floor("_h") + 1).alias("_lo"),
+                       (F.ceil("_h") + 1).alias("_hi"), (F.col("_h") - F.floor("_h")).alias("_frac")))
+    holds = lambda rank: (F.col(rank) <= F.col("_end")) & (F.col(rank) > F.col("_end") - F.col("_c"))
+    picked = ranked.join(targets, list(keys)).where(holds("_lo") | holds("_hi"))
+    agg = (picked.groupBy(*keys, "_name")
+           .agg(F.max(F.when(holds("_lo"), F.col("_v"))).alias("_vlo"),
+                F.max(F.when(holds("_hi"), F.col("_v"))).alias("_vhi"), F.first("_frac").alias("_frac")))
     agg = agg.withColumn("_val", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    wide = agg.groupBy(*keys).agg(*[F.max(F.when(F.col("_name") == k, F.col("_val"))).alias(k)
-                                    for k in names])
-    return wide
+    return agg.groupBy(*keys).agg(*[F.max(F.when(F.col("_name") == k, F.col("_val"))).alias(k) for k in names])
 
 
 def rank_level(rank: Column, n: Column, k: int) -> Column:

@@ -54,6 +54,9 @@ VITAL_OUTPUT = {"temp_f": "temp", "temp_c": "temp"}
 # Constants that end the vital imputation ladder (after the population mean).
 VITAL_DEFAULTS = {"hr": 80.0, "sbp": 120.0, "dbp": 80.0, "mbp": 90.0, "rr": 16.0,
                   "temp": 37.0, "spo2": 98.0, "glucose": 120.0}
+# The same for the smallest and largest value of a bin.
+VITAL_RANGE_DEFAULTS = {"hr": (70.0, 90.0), "sbp": (110.0, 130.0), "dbp": (70.0, 90.0), "mbp": (80.0, 100.0),
+                        "rr": (14.0, 18.0), "temp": (36.5, 37.5), "spo2": (96.0, 100.0), "glucose": (100.0, 140.0)}
 
 # Laboratory analytes: lab item ids and the cap above which a value is void.
 LABS: tuple[tuple[str, tuple[int, ...], float], ...] = (

@@ -87,7 +87,7 @@ def action_distribution(spark: SparkSession, source) -> DataFrame:
     fl, vl = decode_action(F.col("action"))
     d = (_action_domain(spark).join(counts, "action", "left")
          .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
-         .withColumns({"share": F.col("count") / total, "fluid_level": fl, "vaso_level": vl}))
+         .withColumns({"share": F.try_divide("count", total), "fluid_level": fl, "vaso_level": vl}))
     # the windows run over the 25 domain rows only
     return (d.withColumns({"fluid_share": F.sum("share").over(Window.partitionBy("fluid_level")),
                            "vaso_share": F.sum("share").over(Window.partitionBy("vaso_level"))})

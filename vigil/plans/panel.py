@@ -19,7 +19,7 @@ from vigil.plans.demographics import _demographics
 from vigil.plans.fluids import _fluid_balance
 from vigil.plans.gcs import _gcs_binned
 from vigil.plans.labs import _labs_imputed, total_bilirubin_binned
-from vigil.plans.scores import _sirs_binned, sofa_binned
+from vigil.plans.scores import _sirs_binned, sepsis_cohort_day1, sofa_binned
 from vigil.plans.treatments import _weights_binned
 from vigil.plans.vitals import _vitals_imputed
 from vigil.session import path_exists
@@ -41,11 +41,14 @@ GLUCOSE_MG_PER_MMOL = 18.016
 
 
 def assemble_panel(t: Tables) -> DataFrame:
-    """The panel as a lazy DataFrame (one row per grid row)."""
+    """The panel as a lazy DataFrame: one row per grid row of the sepsis cohort's stays."""
     spark = t.spark
-    g = grid(t).select("subject_id", "hadm_id", *BIN)
+    sepsis = sepsis_cohort_day1(spark, t).select("icustay_id")
+    g = grid(t).select("subject_id", "hadm_id", *BIN).join(sepsis, "icustay_id", "left_semi")
+    # death at any time, from any source, not only in hospital
+    ever_died = t["patients"].select("subject_id", F.col("expire_flag").alias("ever_died"))
     demo = t.stage("demographics", _demographics).select(
-        "icustay_id", "age", "died", "male", "race_asian", "race_black", "race_latino", "race_white",
+        "icustay_id", "age", "male", "race_asian", "race_black", "race_latino", "race_white",
         "race_other", "mortality_90d")
     weight = t.stage("weights_binned", _weights_binned).select(*BIN, "weight")
     bg = t.stage("blood_gas_features", _blood_gas_features).select(
@@ -62,14 +65,15 @@ def assemble_panel(t: Tables) -> DataFrame:
     sofa = sofa_binned(spark, t).select(*BIN, "sofa")
     sirs = t.stage("sirs_binned", _sirs_binned).select(*BIN, "sirs")
     gcs = t.stage("gcs_binned", _gcs_binned).select(*BIN, "gcs_raw")
-    p = (g.join(demo, "icustay_id", "inner").join(weight, BIN, "left").join(bg, BIN, "left")
-         .join(vit, BIN, "left").join(lab, BIN, "left").join(tb, BIN, "left").join(fb, BIN, "left")
+    p = (g.join(demo, "icustay_id", "inner").join(ever_died, "subject_id", "inner")
+         .join(weight, BIN, "left").join(bg, BIN, "left").join(vit, BIN, "left")
+         .join(lab, BIN, "left").join(tb, BIN, "left").join(fb, BIN, "left")
          .join(sofa, BIN, "left").join(sirs, BIN, "left").join(gcs, BIN, "left"))
     # the coma score is carried forward, then backward, then by means (unbounded)
     p = impute_carry(p, ["icustay_id"], "hour_offset", "gcs_raw", "gcs_filled", 15.0)
     c = F.col
     return p.select(
-        "hadm_id", "icustay_id", "subject_id", c("age").alias("Age"), c("died").alias("Death"),
+        "hadm_id", "icustay_id", "subject_id", c("age").alias("Age"), c("ever_died").alias("Death"),
         c("male").alias("Gender"), "race_asian", "race_black", "race_latino", "race_white", "race_other",
         c("mortality_90d").alias("90D_Mortality"), c("weight").alias("Weight"), c("hour_offset").alias("bin"),
         c("ph").alias("PH"), c("po2").alias("PaO2"), c("pco2").alias("PaCO2"),
@@ -94,21 +98,22 @@ def materialize_blocks(t: Tables) -> None:
     from vigil.plans.blood_gas import _binned_draws
     from vigil.plans.cohort import _cohort_grid, _infection_onset
     from vigil.plans.labs import _labs_binned, _total_bilirubin
-    from vigil.plans.scores import _sofa_binned
+    from vigil.plans.scores import _sofa_binned, _sofa_day1
     from vigil.plans.treatments import _vasopressor_rates
     from vigil.plans.urine import _urine_binned
     from vigil.plans.ventilation import _ventilation_binned
-    from vigil.plans.vitals import _vitals_binned
+    from vigil.plans.vitals import _vitals_binned, _vitals_extremes
 
     order = [("infection_onset", _infection_onset), ("cohort_grid", _cohort_grid),
              ("vitals_binned", _vitals_binned), ("vitals_imputed", _vitals_imputed),
+             ("vitals_extremes_imputed", _vitals_extremes),
              ("labs_binned", _labs_binned), ("labs_imputed", _labs_imputed),
              ("blood_gas_binned_draws", _binned_draws), ("blood_gas_features", _blood_gas_features),
              ("ventilation_binned", _ventilation_binned), ("vasopressor_rates_binned", _vasopressor_rates),
              ("urine_output_binned", _urine_binned), ("gcs_binned", _gcs_binned),
              ("total_bilirubin_binned", _total_bilirubin), ("weights_binned", _weights_binned),
              ("demographics", _demographics), ("fluid_balance", _fluid_balance),
-             ("sofa_binned_False", lambda tt: _sofa_binned(tt, False)), ("sirs_binned", _sirs_binned)]
+             ("sofa_day1", _sofa_day1), ("sofa_binned_False", lambda tt: _sofa_binned(tt, False)), ("sirs_binned", _sirs_binned)]
     for name, build in order:
         t.materialize(name, build)
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.operators.aggregate import box_stats
 from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, init_weights, score_q)
 from vigil.plans.trajectories import STATE_COLUMNS_B, _recipe_b
 from vigil.sources.io import read_loss_log, write_loss_log
@@ -82,9 +83,10 @@ def score_q_values(spark: SparkSession, source, weights: dict | None = None, see
 
 
 def greedy_policy(spark: SparkSession, source, weights: dict | None = None) -> DataFrame:
-    """Per step: best action (first maximum), its value, its softmax
-    probability and the value of the logged clinician action."""
-    q = score_q_values(spark, source, weights)
+    """Per step under the trained network: best action (first maximum), its value,
+    its softmax probability and the value of the logged clinician action."""
+    t = as_tables(spark, source)
+    q = score_q_values(spark, t, weights or trained_weights(t)[0])
     return q.select("icustay_id", "step", "split", "action", *[c.alias(k) for k, c in greedy_columns().items()])
 
 
@@ -194,6 +196,16 @@ def discounted_returns(spark: SparkSession, source, gamma: float = REPORT_GAMMA)
         F.max("died").alias("died"), F.count(F.lit(1)).alias("n_steps"))
 
 
+def returns_by_survival(spark: SparkSession, source, gamma: float = REPORT_GAMMA) -> DataFrame:
+    """Discounted returns of episodes that ended in survival (died = 0) and in
+    death (died = 1): count, mean, population SD and box-plot statistics."""
+    returns = discounted_returns(spark, source, gamma)
+    spread = returns.groupBy("died").agg(F.count(F.lit(1)).alias("n_episodes"),
+                                         F.avg("discounted_return").alias("mean_return"),
+                                         F.stddev_pop("discounted_return").alias("sd_return"))
+    return spread.join(box_stats(returns, ["died"], "discounted_return"), "died", "left")
+
+
 def value_summary(spark: SparkSession, source, epochs: int = 100, gamma: float = REPORT_GAMMA) -> DataFrame:
     """Per held-out episode: the agent's value of the first step beside the
     discounted return; with the mean and population SD of both over
@@ -250,7 +262,7 @@ def _distribution(df: DataFrame, action: str, source: str) -> DataFrame:
     domain = spark.range(25).select(F.col("id").cast("int").alias("action"))
     d = (domain.join(counts, "action", "left")
          .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
-         .withColumns({"share": F.col("count") / total,
+         .withColumns({"share": F.try_divide("count", total),
                        "fluid_level": F.floor(F.col("action") / 5).cast("int"),
                        "vaso_level": F.pmod(F.col("action"), F.lit(5)).cast("int")}))
     # these windows run over the 25 domain rows

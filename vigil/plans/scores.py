@@ -8,20 +8,23 @@ joins co-partition on the stay id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.numeric import first_match
 from vigil.operators.temporal import anchor_window, interval_join
 from vigil.plans import concepts as C
 from vigil.plans.blood_gas import _binned_draws, _blood_gas_day1
-from vigil.plans.cohort import _infection_cohort, grid, stays
+from vigil.plans.cohort import (_eligible_admissions, _infection_cohort, _infection_onset, day_one_stays, grid,
+                                stays)
 from vigil.plans.gcs import _gcs_binned, gcs_day1
 from vigil.plans.labs import _labs_binned, _labs_day1
 from vigil.plans.treatments import _vasopressor_rates
 from vigil.plans.urine import _urine_day1, urine_output_binned
 from vigil.plans.ventilation import _ventilation_binned, _ventilation_episodes
-from vigil.plans.vitals import _vitals_binned, _vitals_day1, _vitals_imputed
+from vigil.plans.vitals import _vitals_day1, _vitals_extremes
 from vigil.sources.tables import Tables, as_tables
 
 BIN = ["icustay_id", "hour_offset"]
@@ -167,23 +170,45 @@ def sepsis_cohort_day1(spark: SparkSession, source) -> DataFrame:
     return sofa_day1(spark, source).where(F.col("sofa") >= 2)
 
 
+def cohort_attrition(spark: SparkSession, source) -> DataFrame:
+    """Patients, admissions and stays left after each selection step, from all
+    ICU stays to the sepsis cohort, with the stays that each step loses."""
+    t = as_tables(spark, source)
+    ids = ["subject_id", "hadm_id", "icustay_id"]
+    onset = t.stage("infection_onset", _infection_onset)
+    cohort = t.stage("infection_cohort", _infection_cohort)
+    steps = {
+        "all": t["icustays"], "infection": onset,
+        "eligible": onset.join(t.stage("eligible_admissions", _eligible_admissions).select("hadm_id"),
+                               "hadm_id", "left_semi"),
+        "no_gap": cohort,
+        "onset_in_stay": cohort.join(day_one_stays(t).select("icustay_id"), "icustay_id", "left_semi"),
+        "sepsis": cohort.join(sepsis_cohort_day1(spark, t).select("icustay_id"), "icustay_id", "left_semi"),
+    }
+    counted = reduce(DataFrame.union, (
+        df.select(*ids).agg(*(F.count_distinct(i) for i in ids)).toDF("n_patients", "n_admissions", "n_stays")
+        .select(F.lit(n).alias("step"), F.lit(name).alias("name"), "*") for n, (name, df) in enumerate(steps.items(), 1)))
+    # the window runs over the six rows of the report
+    lost = F.lag("n_stays").over(Window.orderBy("step")) - F.col("n_stays")
+    return counted.withColumn("stays_lost", lost)
+
+
 def _sofa_binned(t: Tables, daily_urine: bool = False) -> DataFrame:
     spark = t.spark
     g = grid(t).select(*BIN)
-    vb = t.stage("vitals_binned", _vitals_binned).select(*BIN, "mbp_min")
-    vi = t.stage("vitals_imputed", _vitals_imputed).select(*BIN, F.col("mbp").alias("_mbp_filled"))
+    vitals = t.stage("vitals_extremes_imputed", _vitals_extremes).select(*BIN, "mbp_min")
     labs = _lab_extremes(t.stage("labs_binned", _labs_binned), BIN)
     vaso = t.stage("vasopressor_rates_binned", _vasopressor_rates)
     urine = urine_output_binned(spark, t).select(*BIN, "urine")
     gcs = t.stage("gcs_binned", _gcs_binned).select(*BIN, "gcs")
-    panel = (g.join(vb, BIN, "left").join(vi, BIN, "left").join(labs, BIN, "left").join(vaso, BIN, "left")
+    panel = (g.join(vitals, BIN, "left").join(labs, BIN, "left").join(vaso, BIN, "left")
              .join(_pf_binned(t), BIN, "left").join(urine, BIN, "left").join(gcs, BIN, "left"))
     # the SOFA urine limits are daily while a bin holds four hours; by default
     # they apply to the bin volume as is, daily_urine scales it to a day first
     urine_col = F.col("urine") * 6 if daily_urine else F.col("urine")
     comp = {"vent_min": F.col("pao2fio2_vent_min"), "novent_min": F.col("pao2fio2_novent_min"),
             "platelet_min": F.col("platelet_min"), "bilirubin_max": F.col("bilirubin_max"),
-            "map_min": F.coalesce(F.col("mbp_min"), F.col("_mbp_filled")),
+            "map_min": F.col("mbp_min"),
             "dopamine": F.col("rate_dopamine"), "epinephrine": F.col("rate_epinephrine"),
             "norepinephrine": F.col("rate_norepinephrine"), "dobutamine": F.col("rate_dobutamine"),
             "gcs": F.col("gcs"), "creatinine_max": F.col("creatinine_max"), "urine": urine_col}
@@ -192,8 +217,8 @@ def _sofa_binned(t: Tables, daily_urine: bool = False) -> DataFrame:
 
 
 def sofa_binned(spark: SparkSession, source, daily_urine: bool = False) -> DataFrame:
-    """SOFA per grid bin: the day-one ladders over binned components (mean
-    BP minimum, unfilled lab extremes, vasopressor rates, P/F by
+    """SOFA per grid bin: the day-one ladders over binned components (filled
+    mean BP minimum, unfilled lab extremes, vasopressor rates, P/F by
     ventilation flag, filled urine volume, filled coma score); unmeasured
     organs score 0. ``daily_urine`` scales the four-hour urine volume to a
     day before applying the daily limits."""
@@ -203,8 +228,8 @@ def sofa_binned(spark: SparkSession, source, daily_urine: bool = False) -> DataF
 
 def _sirs_binned(t: Tables) -> DataFrame:
     g = grid(t).select(*BIN)
-    vb = t.stage("vitals_binned", _vitals_binned).select(*BIN, "temp_min", "temp_max", "hr_max", "rr_max")
-    vi = t.stage("vitals_imputed", _vitals_imputed).select(*BIN, "temp", "hr", "rr")
+    vitals = t.stage("vitals_extremes_imputed", _vitals_extremes).select(
+        *BIN, "temp_min", "temp_max", "hr_max", "rr_max")
     long = t.stage("labs_binned", _labs_binned)
     labs = long.groupBy(*BIN).agg(
         F.min(F.when(F.col("analyte") == "wbc", F.col("value_min"))).alias("wbc_min"),
@@ -213,10 +238,8 @@ def _sirs_binned(t: Tables) -> DataFrame:
     draws = t.stage("blood_gas_binned_draws", _binned_draws)
     paco2 = (draws.where(F.col("specimen_pred") == "ART").groupBy(*BIN)
              .agg(F.min("pco2").alias("paco2_min")))
-    p = g.join(vb, BIN, "left").join(vi, BIN, "left").join(labs, BIN, "left").join(paco2, BIN, "left")
-    # extremes of the bin, else the filled bin mean
-    tmin, tmax = F.coalesce(F.col("temp_min"), F.col("temp")), F.coalesce(F.col("temp_max"), F.col("temp"))
-    hr, rr = F.coalesce(F.col("hr_max"), F.col("hr")), F.coalesce(F.col("rr_max"), F.col("rr"))
+    p = g.join(vitals, BIN, "left").join(labs, BIN, "left").join(paco2, BIN, "left")
+    tmin, tmax, hr, rr = (F.col(c) for c in ("temp_min", "temp_max", "hr_max", "rr_max"))
     wmin, wmax, bands, pa = F.col("wbc_min"), F.col("wbc_max"), F.col("bands_max"), F.col("paco2_min")
     parts = {
         "temp_score": F.when((tmin < 36.0) | (tmax > 38.0), 1).when(tmin.isNull(), None).otherwise(0),
@@ -232,5 +255,5 @@ def _sirs_binned(t: Tables) -> DataFrame:
 def sirs_binned(spark: SparkSession, source) -> DataFrame:
     """SIRS criteria per grid bin (0-4): temperature < 36 or > 38 C, heart
     rate > 90, respiratory rate > 20 or arterial PaCO2 < 32, WBC < 4 or
-    > 12 or bands > 10; vitals from the bin's extremes, else filled means."""
+    > 12 or bands > 10; vitals from the filled extremes."""
     return as_tables(spark, source).stage("sirs_binned", _sirs_binned)

@@ -3,7 +3,7 @@ reports, system comparison and the heart-rate histogram."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.aggregate import equal_width_histogram, pivot_concepts
@@ -87,6 +87,29 @@ def vitals_imputed(spark: SparkSession, source) -> DataFrame:
     return as_tables(spark, source).stage("vitals_imputed", _vitals_imputed)
 
 
+def _vitals_extremes(t: Tables) -> DataFrame:
+    binned = t.stage("vitals_binned", _vitals_binned)
+    names = [f"{c}_{side}" for c in C.VITAL_NAMES for side in ("min", "max")]
+    consts = [const for c in C.VITAL_NAMES for const in C.VITAL_RANGE_DEFAULTS[c]]
+    ladders = [Ladder(name, f"filled_{name}", const=const) for name, const in zip(names, consts)]
+    filled = (impute_ladder(binned.select(*BIN, *names), STAY, "hour_offset", ladders, C.GRID_STEP)
+              .select(*BIN, *(F.col(f"filled_{name}").alias(name) for name in names)))
+
+    def shock(hr: str, sbp: str) -> Column:
+        return F.when(F.col(sbp) > 30, F.round(F.least(F.col(hr) / F.col(sbp), F.lit(5.0)), 3))
+
+    return filled.withColumns({"shock_index_min": shock("hr_min", "sbp_max"),
+                               "shock_index_max": shock("hr_max", "sbp_min")})
+
+
+def vitals_extremes_imputed(spark: SparkSession, source) -> DataFrame:
+    """Binned minimum and maximum of each vital sign, each filled from its own
+    values like the means of ``vitals_imputed``, with the range of the shock
+    index. Severity scores read these, so an empty bin next to a low pressure
+    counts as low."""
+    return as_tables(spark, source).stage("vitals_extremes_imputed", _vitals_extremes)
+
+
 def _stay_coverage(t: Tables) -> DataFrame:
     imp = t.stage("vitals_imputed", _vitals_imputed)
     observed = F.col("hr_imputed") == 0

@@ -82,12 +82,6 @@ class Tables:
             self._stages[name] = self.spark.read.parquet(out)
         return self._stages[name]
 
-    def override(self, name: str, df: DataFrame) -> "Tables":
-        """Replace a raw table or stage (used to feed prepared inputs)."""
-        self._raw[name] = df
-        self._stages.pop(name, None)
-        return self
-
 
 def as_tables(spark: SparkSession, source) -> Tables:
     """Accept a folder path or an existing Tables."""

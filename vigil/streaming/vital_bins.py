@@ -1,12 +1,12 @@
 """Hourly vital-sign counts and means per stay, maintained from a stream.
 
-Pipeline: ``readStream`` of chart rows -> validity filter -> watermark on
-the chart time -> drop re-delivered rows (same row_id) -> tumbling one-hour
-windows per (stay, concept) with count and sum -> ``foreachBatch`` upsert.
+Pipeline: ``readStream`` of chart rows -> validity filter -> drop
+re-delivered rows (same row_id) -> tumbling one-hour windows per (stay,
+concept) with count and sum -> ``foreachBatch`` upsert.
 
-* Late rows: the watermark delay defaults to a span longer than the whole
-  table, so a row is accepted whatever its lateness; state for hours older
-  than the watermark is evicted.
+* Late rows: by default every row counts, whatever its lateness, and the state
+  (row ids and hourly totals, in RocksDB) grows with the table. ``late_days``
+  sets a watermark instead, which bounds the state and drops older rows.
 * Upsert: in update mode each micro-batch emits the new totals of the
   groups it touched. They are written to ``updates/batch_id=<id>`` with
   overwrite, so a batch replayed after a crash rewrites the same files. The
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.time import epoch_micros
 from vigil.plans import concepts as C
-from vigil.session import work_path
+from vigil.session import path_exists, work_path
 from vigil.sources.tables import as_tables
 
 STREAM_CONCEPTS = ("hr", "sbp", "dbp", "mbp", "rr", "spo2")
@@ -42,7 +42,7 @@ def _concept_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("concept", concept).where(F.col("concept").isNotNull())
 
 
-def vital_bins_stream(rows: DataFrame, late_days: int = 4000) -> DataFrame:
+def vital_bins_stream(rows: DataFrame, late_days: int | None = None) -> DataFrame:
     """The streaming aggregation (usable on any streaming chart DataFrame)."""
     codes = sorted({c for k in C.VITALS if k.name in STREAM_CONCEPTS for c in k.codes})
     ev = (rows.select("row_id", "icustay_id", "itemid", "charttime", "valuenum", "error")
@@ -51,7 +51,10 @@ def vital_bins_stream(rows: DataFrame, late_days: int = 4000) -> DataFrame:
     ev = _concept_columns(ev)
     # An instant whose UTC reading equals the zone-less chart time.
     ev = ev.withColumn("_event", F.timestamp_micros(epoch_micros("charttime")))
-    ev = ev.withWatermark("_event", f"{late_days} days").dropDuplicates(["row_id", "_event"])
+    if late_days is None:
+        ev = ev.dropDuplicates(["row_id"])
+    else:
+        ev = ev.withWatermark("_event", f"{late_days} days").dropDuplicates(["row_id", "_event"])
     return (ev.groupBy("icustay_id", "concept", F.window("_event", "1 hour").alias("_w"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("valuenum").alias("total")))
 
@@ -70,10 +73,11 @@ def read_upserts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_vital_bins(spark: SparkSession, source, output: str | None = None,
-                      checkpoint: str | None = None, files_per_trigger: int = 1,
-                      late_days: int = 4000) -> DataFrame:
+                      checkpoint: str | None = None, files_per_trigger: int | None = None,
+                      late_days: int | None = None) -> DataFrame:
     """Run the stream over everything available, then return the table.
 
+    A batch takes all files that wait, or ``files_per_trigger`` of them.
     Output and checkpoint default to folders below ``spark.checkpoint.dir``
     keyed by the source, so a rerun resumes the same query."""
     t = as_tables(spark, source)
@@ -81,7 +85,9 @@ def stream_vital_bins(spark: SparkSession, source, output: str | None = None,
     table = output or os.path.join(base, "table")
     ck = checkpoint or os.path.join(base, "checkpoint")
     schema = t["chartevents"].schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = t.path("chartevents")
     if "://" not in path and os.path.isfile(path):
         # a single-file table: watch its folder, restricted to that file name
@@ -97,8 +103,7 @@ def stream_vital_bins(spark: SparkSession, source, output: str | None = None,
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     q.awaitTermination()
-    try:
+    if path_exists(spark, os.path.join(table, "updates")):
         return read_upserts(spark, table)
-    except Exception:
-        empty = "icustay_id bigint, concept string, hour timestamp_ntz, n bigint, mean double"
-        return spark.createDataFrame([], empty)
+    # no file has arrived yet
+    return spark.createDataFrame([], "icustay_id bigint, concept string, hour timestamp_ntz, n bigint, mean double")
