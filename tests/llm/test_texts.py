@@ -19,7 +19,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     "", " ", "\n", "a", "  two  blanks \n and\ttabs \r\n end  ", "Don't we're 'll x's 1234 5.6, (ok)!?",
     "naïve Straße año 東京都 　 wide\u0085next\x1cfile", "x" * 3000, "ab " * 2000, " " * 500 + "z", "🙂🙂 é ​",
-    "tail blank ", "same same same", "\x00\x01 control",
+    "tail blank ", "Straße, élève. niño! I'm it's, a.b :c ÀÉ; <|endoftext|> end<|endoftext|>", "same same same", "\x00\x01 control",
 ]
 
 
