@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: query rows answered at a time
 BLOCK = 1024
+#: vectors that one task indexes at most, on average
+SHARD_ROWS = 50_000
 
 
 def finite(vector: str) -> F.Column:
@@ -19,6 +21,11 @@ def finite(vector: str) -> F.Column:
     return F.coalesce(F.col(vector).isNotNull() & ~unusable, F.lit(False))
 
 
+def shards_for(vectors: DataFrame, least: int, shard_rows: int) -> int:
+    """As many shards as keep each near ``shard_rows`` vectors, but at least ``least``."""
+    return max(least, -(-vectors.count() // shard_rows))
+
+
 def home_shard(key: str, shards: int) -> F.Column:
     """The shard that indexes a vector, by a hash of its id."""
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")

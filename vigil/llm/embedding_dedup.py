@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.by_shard import answer_by_shard, finite, home_shard
+from vigil.llm.by_shard import SHARD_ROWS, answer_by_shard, finite, home_shard, shards_for
 from vigil.llm.components import connected_components
 from vigil.llm.hnsw import Hnsw
 from vigil.llm.shared import Scratch
@@ -62,7 +62,8 @@ class ShardLinks:
         return groups
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, shards: int = 6) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, least_shards: int = 6,
+                    shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Link vectors by cosine and group them: one row per row of ``vectors``.
 
     Takes vec_id and embedding; returns vec_id, n_links (other vectors with
@@ -76,7 +77,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
     builds a graph of its vectors; all vectors are searched in every shard,
     and every candidate is verified in double precision. A shard reports the
     number of links per vector and only as many links as join its groups.
-    ``shards`` sets how many vectors a task indexes and is to grow with the table.
+    A task indexes about ``shard_rows`` vectors at most, so the number of shards
+    grows with the table and the memory of a task does not.
     """
     scratch = Scratch(vectors.sparkSession, "embeddings")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
@@ -87,6 +89,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
                  "vector", lambda x: x / F.col("norm"))).alias("unit")))
     same = scratch.write(units.where("unit is not null").groupBy("unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
+    shards = shards_for(same, least_shards, shard_rows)
     rows = same.select("id", home_shard("id", shards).alias("shard"), F.lit(0.0).alias("value"),
                        F.concat(F.array(F.col("copies").cast("double")), "unit").alias("vector"))
     asked = rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.by_shard import answer_by_shard, finite, home_shard
+from vigil.llm.by_shard import SHARD_ROWS, answer_by_shard, finite, home_shard, shards_for
 from vigil.llm.shared import Scratch
 
 LEAF = 128
@@ -76,7 +76,8 @@ class BallTree:
         return best
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, shards: int = 12) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, least_shards: int = 12,
+          shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Each query's k highest integer inner products over all other vectors.
 
     Both inputs have vec_id and embedding; components are turned into
@@ -88,10 +89,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
 
     Every shard builds its ball tree and answers all queries in blocks. First
     each query searches one shard; its k-th score there is the floor with
-    which the other shards are searched. ``shards`` sets how many rows a task
-    indexes and is to grow with the table.
+    which the other shards are searched. A task indexes about ``shard_rows``
+    vectors at most, so the number of shards grows with the table.
     """
     scratch = Scratch(vectors.sparkSession, "topk")
+    shards = shards_for(vectors, least_shards, shard_rows)
 
     def whole(df: DataFrame) -> DataFrame:
         return df.where(finite("embedding")).select(
