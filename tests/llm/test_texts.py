@@ -37,6 +37,7 @@ def test_pieces_are_encoded_as_the_whole_text():
 def test_a_full_memo_changes_nothing():
     memo = tokens.PieceMemo("", lambda pieces: [piece.encode() for piece in pieces], capacity=3)
     for pieces in (["a", "b"], ["c", "d", "a"], ["a", "b", "c", "d", "e"]):
+        memo.learn(set(pieces))
         assert memo.ids(pieces) == "".join(pieces).encode()
 
 
@@ -45,9 +46,11 @@ def test_bpe_equals_its_library_and_decodes_back():
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(file), special_tokens={})
     encode, decode = bpe.bpe_encoder(file), bpe.bpe_decoder(file)
     rng = random.Random(5)
-    for text in TEXTS + ["".join(rng.choices("aberst 1.\né東", k=200)) for _ in range(50)]:
-        assert integers(encode(text)) == library.encode_ordinary(text), text[:40]
-        assert decode(encode(text)) == text.encode()
+    texts = TEXTS + ["".join(rng.choices("aberst 1.\né東", k=200)) for _ in range(50)]
+    texts += ["".join(rng.choices("aberstné東", k=size)) for size in range(1, 140)]  # words of every length
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert integers(ids) == library.encode_ordinary(text), text[:40]
+        assert decode(ids) == text.encode()
 
 
 def brute_fingerprint(text: str) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import (bpe, embedding_dedup, packing, pii, secrets, simhash, token_counts, token_files, topk,
                        toxicity)
-from vigil.llm.shared import per_text
+from vigil.llm.shared import per_text, per_texts
 
 #: score from which a document counts as toxic
 TOXIC_FROM = 0.3
@@ -91,13 +91,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     def make():
         encode, decode = bpe.bpe_encoder(rank_file), bpe.bpe_decoder(rank_file)
 
-        def row(text: str) -> tuple:
-            ids = encode(text)
-            return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decode(ids)).hexdigest()
+        def rows(texts: list[str]) -> list[tuple]:
+            return [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decode(ids)).hexdigest())
+                    for ids in encode(texts)]
 
-        return row
+        return rows
 
-    return per_text(read(spark, folder, "documents"), "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
+    return per_texts(read(spark, folder, "documents"), "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ one-row-per-document computations."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -42,13 +42,25 @@ def per_text(docs: DataFrame, fields: str, make: Callable[[], Callable[[str], tu
     ``make`` runs once per task and returns the function of one text; a null
     text counts as an empty one. Only doc_id and text are read from ``docs``.
     """
+    def make_all():
+        compute = make()
+        return lambda texts: map(compute, texts)
+
+    return per_texts(docs, fields, make_all)
+
+
+def per_texts(docs: DataFrame, fields: str, make: Callable[[], Callable[[list[str]], Iterable[tuple]]],
+              block: int = 256) -> DataFrame:
+    """Like ``per_text``, for functions that take up to ``block`` texts at a time."""
     schema = StructType.fromDDL(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {fields}")
     types = [field.type for field in to_arrow_schema(schema)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            rows = [compute(text.as_py() or "") for text in batch.column(1)]
+            texts = batch.column(1)
+            rows = [row for at in range(0, len(texts), block)
+                    for row in compute([text or "" for text in texts.slice(at, block).to_pylist()])]
             columns = zip(*rows) if rows else [()] * (len(types) - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(values, kind) for values, kind in zip(columns, types[1:]))],
