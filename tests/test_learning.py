@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators.qnet import (TrainConfig, backward, fit_q, flatten, forward, greedy_columns, huber_grad,
-                                  init_weights, score_q, td_values, unflatten)
+                                  init_weights, score_q, target_name, td_values, unflatten)
 from vigil.operators.trajectory import (apply_scaler, build_transitions, fit_scaler, keep_complete_episodes,
                                         nonzero_quantile_level, shape_reward)
 from vigil.plans.splits import split_by_entity, split_stratified
@@ -91,10 +91,12 @@ def test_fit_q_reduces_loss(spark):
              int(i % 25), int((i + 1) % 25), 5.0) for i in range(n)]
     df = spark.createDataFrame(rows, "state array<double>, next_state array<double>, reward double, done int, "
                                      "action int, next_action int, sofa double")
-    _, hist = fit_q(df, None, d, [TrainConfig("a", lr=1e-2, gamma=0.5), TrainConfig("b", lr=1e-2, seed=7)], 15)
+    weights, hist = fit_q(df, None, d, [TrainConfig("a", lr=1e-2, gamma=0.5), TrainConfig("b", lr=1e-2, seed=7)], 15)
     h = pd.DataFrame(hist)
     for name, part in h.groupby("config"):
         assert part["train_loss"].iloc[-1] < part["train_loss"].iloc[0]
+        online, target = weights[name], weights[target_name(name)]
+        assert online.keys() == target.keys() and any((online[k] != target[k]).any() for k in online)
 
 
 def test_transitions_and_rewards(spark):

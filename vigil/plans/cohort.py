@@ -35,7 +35,7 @@ def _antibiotic_events(t: Tables) -> DataFrame:
           .select("subject_id", "hadm_id", F.col("startdate").alias("admin_time"),
                   F.col("drug").alias("drug_name"), F.lit("Prescription").alias("source")))
     mv = (t["inputevents_mv"].select("subject_id", "hadm_id", "itemid", "starttime")
-          .join(F.broadcast(_antibiotic_items(t)), "itemid", "inner")
+          .join(_antibiotic_items(t), "itemid", "inner")
           .where(F.col("starttime").isNotNull())
           .select("subject_id", "hadm_id", F.col("starttime").alias("admin_time"),
                   F.col("label").alias("drug_name"), F.lit("MV").alias("source")))

@@ -103,6 +103,10 @@ OZ_TO_KG = 0.0283495231
 # Vasopressor infusion items (metavision).
 VASOPRESSORS = {"norepinephrine": 221906, "epinephrine": 221289, "dopamine": 221662,
                 "dobutamine": 221653}
+# The same drugs in carevue charts, and those of the items whose rate is not yet per kg.
+VASOPRESSORS_CV = {"norepinephrine": (30047, 30120), "epinephrine": (30044, 30119, 30309),
+                   "dopamine": (30043, 30307), "dobutamine": (30042, 30306)}
+VASOPRESSORS_CV_PER_MINUTE = (30047, 30044)
 
 # Blood-gas lab items.
 LAB_PO2 = 50821

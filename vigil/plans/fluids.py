@@ -134,8 +134,8 @@ def fluid_events(spark: SparkSession, source, exclude_classified_from_other: boo
                    lambda tt: _fluid_events(tt, exclude_classified_from_other))
 
 
-def _fluid_balance(t: Tables) -> DataFrame:
-    ev = fluid_events(t.spark, t)
+def _fluid_balance(t: Tables, exclude_classified_from_other: bool = False) -> DataFrame:
+    ev = fluid_events(t.spark, t, exclude_classified_from_other)
     total_in = sum(F.col(f"{c}_ml") for c in CLASSES if c != "output")
     b = ev.select(*BIN, total_in.alias("total_input_4hr"), F.col("output_ml").alias("total_output_4hr"))
     b = b.withColumn("net_balance_4hr", F.round(F.col("total_input_4hr") - F.col("total_output_4hr"), 1))
@@ -148,8 +148,12 @@ def _fluid_balance(t: Tables) -> DataFrame:
                     F.round(F.col("total_output_4hr") / 4.0, 1).alias("hourly_output_rate"))
 
 
-def fluid_balance(spark: SparkSession, source) -> DataFrame:
+def fluid_balance(spark: SparkSession, source, exclude_classified_from_other: bool = False) -> DataFrame:
     """Per grid bin: total input (all five input classes), total output,
     net balance (1 decimal), their running totals from the first bin, and
-    the hourly output rate (output / 4, 1 decimal)."""
-    return as_tables(spark, source).stage("fluid_balance", _fluid_balance)
+    the hourly output rate (output / 4, 1 decimal). Boluses and blood also count
+    as other inputs unless ``exclude_classified_from_other`` is set."""
+    t = as_tables(spark, source)
+    if exclude_classified_from_other:
+        return t.stage("fluid_balance_once", lambda tt: _fluid_balance(tt, True))
+    return t.stage("fluid_balance", _fluid_balance)

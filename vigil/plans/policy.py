@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.aggregate import box_stats
-from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, init_weights, score_q)
+from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, init_weights, score_q,
+                                  target_name)
 from vigil.plans.trajectories import STATE_COLUMNS_B, _recipe_b
 from vigil.sources.io import read_loss_log, write_loss_log
 from vigil.sources.tables import Tables, as_tables
@@ -61,16 +62,20 @@ def _load(spark: SparkSession, path: str) -> dict | None:
             for r in spark.read.parquet(path).collect()}
 
 
-def trained_weights(t: Tables, config: TrainConfig = BASE, epochs: int = 100) -> tuple[dict, list]:
-    path = _weights_path(t, config.name, epochs)
-    w = _load(t.spark, path)
-    if w is not None:
-        return w, []
+def _train_base(t: Tables, epochs: int) -> tuple[dict, list]:
+    """Fit the base configuration and keep its online and target networks."""
     tr = transitions(t)
     weights, hist = fit_q(tr.where(F.col("split") == "train"), tr.where(F.col("split") == "val"), D,
-                          [config], epochs)
-    _save(t.spark, path, weights[config.name])
-    return weights[config.name], hist
+                          [BASE], epochs)
+    for name, w in weights.items():
+        _save(t.spark, _weights_path(t, name, epochs), w)
+    return weights, hist
+
+
+def trained_weights(t: Tables, name: str = BASE.name, epochs: int = 100) -> dict:
+    """The kept network of that name, trained first if there is none."""
+    w = _load(t.spark, _weights_path(t, name, epochs))
+    return w if w is not None else _train_base(t, epochs)[0][name]
 
 
 def score_q_values(spark: SparkSession, source, weights: dict | None = None, seed: int = 42) -> DataFrame:
@@ -86,7 +91,7 @@ def greedy_policy(spark: SparkSession, source, weights: dict | None = None) -> D
     """Per step under the trained network: best action (first maximum), its value,
     its softmax probability and the value of the logged clinician action."""
     t = as_tables(spark, source)
-    q = score_q_values(spark, t, weights or trained_weights(t)[0])
+    q = score_q_values(spark, t, weights or trained_weights(t))
     return q.select("icustay_id", "step", "split", "action", *[c.alias(k) for k, c in greedy_columns().items()])
 
 
@@ -95,10 +100,11 @@ def td_targets(spark: SparkSession, source, gamma: float = 0.99, weights: dict |
     """TD targets per step under both rules: y_max = r + gamma max T(s')
     (1 - done) and y_weighted, which mixes the target values of the online
     and target greedy actions with weights from softmax(T), or takes the
-    logged next action's value when SOFA < 4."""
+    logged next action's value when SOFA < 4. Without given weights, both
+    networks are those that training has kept."""
     t = as_tables(spark, source)
-    online = weights or init_weights(D, 42)
-    target = target_weights or online
+    online = weights or trained_weights(t)
+    target = target_weights or weights or trained_weights(t, target_name(BASE.name))
     tr = transitions(t).select("icustay_id", "step", "reward", "done", "next_action", "sofa", "next_state")
     s = score_q(score_q(tr, target, D, "next_state", "t_next"), online, D, "next_state", "q_next")
     tn = F.col("t_next")
@@ -120,10 +126,7 @@ def fit_q_network(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
     Adam, soft target updates with tau 0.005), keep the weights with the
     lowest validation loss and return the loss series per epoch."""
     t = as_tables(spark, source)
-    tr = transitions(t)
-    weights, hist = fit_q(tr.where(F.col("split") == "train"), tr.where(F.col("split") == "val"), D,
-                          [BASE], epochs)
-    _save(spark, _weights_path(t, BASE.name, epochs), weights[BASE.name])
+    _, hist = _train_base(t, epochs)
     hf = history_frame(spark, hist)
     write_loss_log(hf, _log_path(t, epochs))
     return hf
@@ -169,7 +172,7 @@ def run_experiments(spark: SparkSession, source, epochs: int = 100) -> DataFrame
 
 
 def _evaluate(t: Tables, epochs: int) -> DataFrame:
-    w, _ = trained_weights(t, BASE, epochs)
+    w = trained_weights(t, BASE.name, epochs)
     tr = transitions(t).where(F.col("split") == "test").select(
         "icustay_id", "step", "state", "action", "reward", "done", "died")
     s = score_q(tr, w, D)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from vigil.functions.numeric import bin_fixed
 from vigil.operators.impute import Ladder, impute_ladder
 from vigil.operators.rank import exact_quantiles
-from vigil.operators.temporal import assign_bins
+from vigil.operators.temporal import anchor_window, assign_bins
 from vigil.plans import concepts as C
-from vigil.plans.cohort import _infection_onset, grid
+from vigil.plans.cohort import _infection_onset, day_one_stays, grid
 from vigil.plans.chart import chart_items
+from vigil.plans.notes import echo_reports
+from vigil.sources.io import export_csv
 from vigil.sources.tables import Tables, as_tables
 
 BIN = ["icustay_id", "hour_offset"]
@@ -52,7 +54,7 @@ def _fluid_dose(t: Tables) -> DataFrame:
                                      "statusdescription")
           .where((F.lower(F.col("amountuom")) == "ml") & (F.col("statusdescription") != "Rewritten")
                  & F.col("icustay_id").isNotNull())
-          .join(F.broadcast(cats), "itemid", "left_semi"))
+          .join(cats, "itemid", "left_semi"))
     agg = _bin(t, ev, "starttime").groupBy(*BIN).agg(F.sum("amount").alias("_in"))
     out = grid(t).select(*BIN).join(agg, BIN, "left")
     total = F.coalesce(F.col("_in"), F.lit(0.0))
@@ -148,3 +150,52 @@ def weights_binned(spark: SparkSession, source) -> DataFrame:
     """Mean charted body weight (kg; pounds and ounces converted) per grid
     bin, filled by the stay mean of bin weights (may stay NULL)."""
     return as_tables(spark, source).stage("weights_binned", _weights_binned)
+
+
+def _weights_day1(t: Tables) -> DataFrame:
+    st = day_one_stays(t).select("icustay_id", "hadm_id", "earliestOnset")
+    charted = (anchor_window(weight_rows(t), st.drop("hadm_id"), ["icustay_id"], "charttime", "earliestOnset")
+               .groupBy("icustay_id").agg(F.avg("kg").alias("weight_chart")))
+    reports = echo_reports(t.spark, t).select("hadm_id", "charttime", (F.col("weight") * C.LB_TO_KG).alias("kg"))
+    echo = (anchor_window(reports, st, ["hadm_id"], "charttime", "earliestOnset")
+            .groupBy("icustay_id").agg(F.avg("kg").alias("weight_echo")))
+    return (st.select("icustay_id").join(charted, "icustay_id", "left").join(echo, "icustay_id", "left")
+            .select("icustay_id", "weight_chart", "weight_echo",
+                    F.coalesce("weight_chart", "weight_echo").alias("weight")))
+
+
+def weights_day1(spark: SparkSession, source) -> DataFrame:
+    """Mean body weight (kg) over [onset, onset + 24 h] of onset stays that
+    contain their onset: charted at the bedside, else from the admission's echo
+    reports; NULL without either."""
+    return as_tables(spark, source).stage("weights_day1", _weights_day1)
+
+
+def _vasopressor_export(t: Tables) -> DataFrame:
+    charted = t["inputevents_cv"].where("rate is not null").select(
+        "icustay_id", "itemid", F.col("charttime").alias("t"), "rate")
+    infused = t["inputevents_mv"].where("statusdescription <> 'Rewritten'").select(
+        "icustay_id", "itemid", F.col("starttime").alias("t"), "rate")
+    items = {d: (i, *C.VASOPRESSORS_CV[d]) for d, i in C.VASOPRESSORS.items()}
+    given = charted.unionByName(infused).where(F.col("itemid").isin([i for drug in items.values() for i in drug]))
+    weights = t.stage("weights_day1", _weights_day1).select("icustay_id", "weight")
+    # the largest rate per item needs no weight, so rows are reduced before that join
+    most = _bin(t, given, "t").groupBy(*BIN, "itemid").agg(F.max("rate").alias("rate"))
+    per_kg = (F.when(F.col("itemid").isin(list(C.VASOPRESSORS_CV_PER_MINUTE)), F.try_divide("rate", "weight"))
+              .otherwise(F.col("rate")))
+    return (most.join(weights, "icustay_id", "left").groupBy("icustay_id", F.col("hour_offset").alias("bin"))
+            .agg(*[F.max(F.when(F.col("itemid").isin(list(drug)), per_kg)).alias(f"rate_{d}")
+                   for d, drug in items.items()]))
+
+
+def vasopressor_export(spark: SparkSession, source) -> DataFrame:
+    """Highest rate of each vasopressor (per kg and minute) per grid bin over
+    carevue charts and metavision infusions, exported as CSV.
+
+    Carevue rates per minute are divided by the stay's day-one weight, and are
+    NULL without one. Bins in which none of the drugs is listed are absent; a
+    rate of 0 stays 0. Returns the rows of the exported file."""
+    t = as_tables(spark, source)
+    rows, path = _vasopressor_export(t), t.stage_path("exports", "vasopressors")
+    export_csv(rows, path)
+    return spark.read.schema(rows.schema).option("header", True).csv(path)
