@@ -119,7 +119,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Words and unigram-model tokens of every document."""
-    model_file = tokenizer_file("piece_bpe_32k.model")
-    return per_text(read(spark, folder, "documents"), "n_words long, n_tokens long",
-                    lambda: token_counts.unigram_counter(model_file))
+    """Words and tokens of every document, under a unigram model estimated from all of them."""
+    docs = read(spark, folder, "documents")
+    scores = tuple(token_counts.unigram_scores(docs, tokenizer_file("piece_bpe_32k.model")).items())
+    return per_text(docs, "n_words long, n_tokens long", lambda: token_counts.unigram_counter(scores))

@@ -1,16 +1,37 @@
-"""Token counts under a unigram model, with a trie shared by all words."""
+"""Token counts under a unigram model, with a trie shared by all words.
+
+The pieces come from a tokenizer file, their probabilities from the documents:
+all distinct words are counted once, then segmented a few times, each time by
+the piece frequencies of the time before.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from functools import cache
-from math import inf
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
+from math import inf, log
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vigil.llm.shared import Scratch
 
 #: a word with the blanks before it, blanks at the end of a line, or a line break
 PRE_TOKEN = re.compile("\n| *[^ \n]+| +")
 #: how far an unknown character scores below the worst piece
 UNKNOWN = 10.0
+#: numbers of a sentencepiece model file: the unigram model type, and the piece type of text
+UNIGRAM, NORMAL = 1, 1
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a text, which gets a leading blank as sentencepiece encoders give it."""
+    return PRE_TOKEN.findall(f" {text}") if text else []
 
 
 class CountingTrie:
@@ -75,22 +96,83 @@ class WordCounts(dict):
         return count
 
 
-@cache
-def unigram_counter(model_file: str) -> Callable[[str], tuple[int, int]]:
-    """(words, tokens) of a text, by the pieces and scores of a sentencepiece model file.
+def count_words(docs: DataFrame, most_words: int = 300_000) -> DataFrame:
+    """(word, n) of all distinct words; a task holds about ``most_words`` of them at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
 
-    The text gets a leading blank, as the model's own encoder gives it. Kept as
-    long as the worker process, with the trie and the counts of known words.
-    """
-    from sentencepiece import SentencePieceProcessor
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+                                              names=["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(words_of(text.as_py()))
+                if len(counts) >= most_words:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    model = SentencePieceProcessor(model_file=model_file)
-    pieces = [i for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    counts = WordCounts(CountingTrie({model.id_to_piece(i): model.get_score(i) for i in pieces}))
+
+def count_pieces(words: DataFrame, model: bytes) -> dict[int, int]:
+    """How often the best segmentations of all words have each piece, by its number in the model."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        encoder = SentencePieceProcessor(model_proto=model)
+        totals = np.zeros(encoder.get_piece_size())
+        for batch in batches:
+            ids = encoder.encode(batch.column(0).to_pylist())
+            sizes = np.fromiter(map(len, ids), "i8", len(ids))
+            totals += np.bincount(np.fromiter(chain.from_iterable(ids), "i8", sizes.sum()),
+                                  np.repeat(batch.column(1).to_numpy(), sizes), len(totals))
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used].astype("i8"))], names=["piece", "n"])
+
+    sums = words.mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return {row.piece: row.n for row in sums.collect()}
+
+
+def unigram_scores(docs: DataFrame, model_file: str, rounds: int = 5) -> dict[str, float]:
+    """Log probabilities in all documents of the pieces of a sentencepiece model file.
+
+    The file may hold merge ranks instead of probabilities, so its scores are
+    not used: the first segmentation is the file's own, each further one is the
+    most probable under the piece frequencies found before. Only the numbers of
+    the pieces reach the driver.
+    """
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    with open(model_file, "rb") as file:
+        model = ModelProto.FromString(file.read())
+    plain = model.normalizer_spec  # words are encoded as they are
+    plain.Clear()
+    plain.name, plain.add_dummy_prefix, plain.remove_extra_whitespaces = "identity", False, False
+    pieces = {i: piece for i, piece in enumerate(model.pieces) if piece.type == NORMAL}
+    words = Scratch(docs.sparkSession, "words").write(count_words(docs), "words")
+    for _ in range(rounds):
+        found = count_pieces(words, model.SerializeToString())
+        numbers = {i: max(1, found.get(i, 0)) for i in pieces}  # unused pieces stay possible
+        total = log(sum(numbers.values()))
+        for i, piece in pieces.items():
+            piece.score = log(numbers[i]) - total
+        model.trainer_spec.model_type = UNIGRAM
+    return {piece.piece: piece.score for piece in pieces.values()}
+
+
+@lru_cache(maxsize=1)
+def unigram_counter(scores: tuple[tuple[str, float], ...]) -> Callable[[str], tuple[int, int]]:
+    """(words, tokens) of a text, by pieces and their log probabilities.
+
+    Kept in the worker process, with the trie and the counts of known words,
+    until other scores are asked for.
+    """
+    counts = WordCounts(CountingTrie(dict(scores)))
 
     def count(text: str) -> tuple[int, int]:
-        words = PRE_TOKEN.findall(f" {text}") if text else []
+        words = words_of(text)
         return len(words), sum(map(counts.__getitem__, words))
 
     return count
