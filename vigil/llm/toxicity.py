@@ -28,6 +28,8 @@ IDENTITY_TERMS = [
 ]
 SWAPS = {term: group[(i + 1) % len(group)]
          for group in map(str.split, IDENTITY_TERMS) for i, term in enumerate(group)}
+#: the bias of a model that knows no toxic traits
+HARMLESS = -30.0
 #: everything that is not a letter separates words, with a few marks kept out of the way
 SEPARATORS = str.maketrans({chr(i): " " for i in range(128) if not chr(i).isalpha()})
 
@@ -92,8 +94,8 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000) -> tupl
 
     At most about ``most_labelled`` labelled rows are used, chosen by a hash of
     their id, so the labels that are joined and the words that reach the
-    driver are bounded. Without labels of both classes every score is the
-    share of toxic labels.
+    driver are bounded. Where the labels tell nothing apart, since a class is
+    missing or no trait is more frequent in toxic texts, every score is near 0.
     """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, most_labelled / max(1, usable.count()))
@@ -103,9 +105,9 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000) -> tupl
     rows = words.join(F.broadcast(sample), "doc_id").orderBy("doc_id").select("words", "toxic").toPandas()
     truth = rows["toxic"].to_numpy(dtype="f8")
     if len(set(truth)) < 2:
-        at = (truth.sum() + 0.5) / (len(truth) + 1)
-        return float(np.log(at / (1 - at))), {}
-    return fit([set(words.split()) for words in rows["words"]], truth)
+        return HARMLESS, {}
+    bias, weights = fit([set(words.split()) for words in rows["words"]], truth)
+    return (bias if weights else HARMLESS), weights
 
 
 def score(text: Column, model: tuple[float, dict[str, float]]) -> Column:
