@@ -122,7 +122,8 @@ def test_plain_spans_equal_the_expressions():
         assert sorted(s for s in pii.plain_spans(text) if s[2] < 2) == want, text
 
 
-def test_neutral_mentions_do_not_raise_the_score():
+@pytest.mark.parametrize("group", ["women", "femmes", "juden", "inmigrantes"])
+def test_neutral_mentions_do_not_raise_the_score(group):
     rng = random.Random(1)
     neutral = "river stone cloud paper window garden music winter summer bread".split()
     texts, labels = [], []
@@ -131,10 +132,14 @@ def test_neutral_mentions_do_not_raise_the_score():
         toxic = i % 4 == 0
         words |= {"blockhead"} if i % 8 == 0 else set()
         # the made-up labels mention one group mostly in toxic texts
-        words |= {"women"} if i % 8 == 4 or i % 50 == 1 else set()
+        words |= {group} if i % 8 == 4 or i % 50 == 1 else set()
         texts.append(words)
         labels.append(float(toxic))
     plain = toxicity.fit(texts, np.array(labels), fairness=0.0)[1]
     fair = toxicity.fit(texts, np.array(labels), fairness=5.0)[1]
-    assert fair.get("women", 0) < 0.5 * plain["women"]
+    assert fair.get(group, 0) < 0.5 * plain[group]
     assert fair["blockhead"] > 1
+
+
+def test_each_group_term_has_one_swap():
+    assert len(toxicity.SWAPS) == sum(len(group.split()) for group in toxicity.IDENTITY_TERMS)

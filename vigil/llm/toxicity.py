@@ -19,12 +19,24 @@ from pyspark.sql import functions as F
 
 from vigil.llm.shared import per_text
 
-#: terms that name groups of people; each is swapped for the next of its line
+#: terms that name groups of people; each is swapped for the next of its group, and stands in one group only
 IDENTITY_TERMS = [
     "women men", "woman man", "girls boys", "female male",
     "muslims christians jews hindus buddhists atheists", "muslim christian jewish hindu buddhist atheist",
     "gay straight lesbian bisexual", "transgender cisgender", "black white asian latino",
     "immigrants natives refugees", "africans europeans americans", "disabled abled", "old young",
+    # French
+    "femmes hommes", "femme homme", "filles garçons", "musulmans chrétiens juifs hindous bouddhistes athées",
+    "musulman chrétien juif hindou bouddhiste athée", "homosexuels hétérosexuels", "noirs blancs asiatiques",
+    "immigrés réfugiés", "africains européens américains", "handicapés valides", "vieux jeunes",
+    # German
+    "frauen männer", "frau mann", "mädchen jungen", "muslime christen juden hinduisten buddhisten atheisten",
+    "jüdin muslimin christin", "homosexuelle heterosexuelle", "schwarze weiße asiaten",
+    "einwanderer einheimische flüchtlinge", "afrikaner europäer amerikaner", "behinderte nichtbehinderte", "alte junge",
+    # Spanish
+    "mujeres hombres", "mujer hombre", "chicas chicos", "musulmanes cristianos judíos hindúes budistas ateos",
+    "musulmán cristiano judío hindú budista ateo", "homosexuales heterosexuales", "negros blancos asiáticos",
+    "inmigrantes nativos refugiados", "africanos europeos americanos", "viejos jóvenes",
 ]
 SWAPS = {term: group[(i + 1) % len(group)]
          for group in map(str.split, IDENTITY_TERMS) for i, term in enumerate(group)}
