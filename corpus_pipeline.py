@@ -23,14 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies.
+    """One row, the one with the smallest id, of each group of near copies.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows may share an id or have none, so each gets a key of its own, which is
+    written with it: computed again, it could differ.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = (groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
-              .where("not first"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = Scratch(spark, "rows").write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
