@@ -1,11 +1,12 @@
 """Exact ordinal ranks and quantiles without a single-task window.
 
 A window with no PARTITION BY (or one partitioned by a hot key) moves a
-whole group into one task. ``rank_within`` cuts the rows into ranges of
-(group, order) at edges that a sample gives, numbers the rows of each range in
-a task of its own, and adds the counts of the group's earlier ranges (a table
-of at most ranges + groups rows). The edges are fixed before any row is
-numbered, so every pass over the rows sees the same ranges.
+whole group into one task. ``rank_within`` sorts the rows by (group, order)
+across tasks instead and writes them with their place: the range that held
+them and their position in it. A rank is then that position plus the counts of
+the group's earlier ranges, a table of at most ranges + groups rows. The work
+per row does not depend on the number of ranges, and since places are written,
+every pass over the rows sees the same ones.
 """
 
 from __future__ import annotations
@@ -14,43 +15,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-# sampled rows per range; the sample is all that reaches the driver
-SAMPLED = 64
+from vigil.sources.scratch import Scratch
 
+# monotonically_increasing_id() holds the partition above its lower 33 bits
+POSITION_BITS = 33
 
-def _range_number(df: DataFrame, columns: Sequence[str], ranges: int) -> Column:
-    """The range that a row falls into, by edges drawn from a random sample."""
-    keys = df.select(*columns)
-    sample = keys.orderBy(F.rand(17)).limit(SAMPLED * ranges).orderBy(*columns).collect()
-    edges = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
-    if not edges:
-        return F.lit(0)
-    kind = StructType(keys.schema.fields)
-    literals = F.array(*(F.struct(*(F.lit(value).cast(field.dataType).alias(field.name)
-                                    for value, field in zip(edge, kind))) for edge in edges))
-    row = F.struct(*columns).cast(kind)
-    return F.size(F.filter(literals.cast(ArrayType(kind)), lambda edge: edge <= row))
+
+def _placed(df: DataFrame, columns: Sequence[str], ranges: int | None) -> DataFrame:
+    """The rows in written ranges of ``columns``, with _range and _position."""
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id()
+    rows = (df.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
+            .withColumn("_place", place))
+    return (Scratch(df.sparkSession, "ranges").write(rows, "rows")
+            .withColumns({"_range": F.shiftright("_place", POSITION_BITS),
+                          "_position": F.col("_place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))})
+            .drop("_place"))
 
 
-def _running(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, out: str,
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str | None, out: str,
              ranges: int | None = None) -> DataFrame:
-    """The sum of ``amount`` over a group's rows up to and including each row."""
-    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = df.withColumns({"_range": _range_number(df, [*keys, *order], ranges), "_amount": amount})
-    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    """The sum of ``amount`` (None: the number of rows) over a group's rows up
+    to and including each row."""
+    rows = _placed(df, [*keys, *order], ranges)
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = (cut.groupBy(*keys, "_range").agg(F.sum("_amount").alias("_sum"))
+    sums = (rows.groupBy(*keys, "_range")
+            .agg(F.sum(amount or F.lit(1)).alias("_sum"), F.min("_position").alias("_first"))
             .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
             .select(*(F.col(key).alias(f"_key{i}") for i, key in enumerate(keys)),
-                    F.col("_range").alias("_of"), "_before"))
+                    F.col("_range").alias("_of"), "_before", "_first"))
     same = F.col("_range") == F.col("_of")
     for i, key in enumerate(keys):
         same = same & F.col(key).eqNullSafe(F.col(f"_key{i}"))
-    return (cut.withColumn("_within", F.sum("_amount").over(within)).join(sums, same)
-            .withColumn(out, (F.col("_within") + F.col("_before")).cast("long"))
-            .drop("_range", "_amount", "_within", "_before", "_of", *(f"_key{i}" for i in range(len(keys)))))
+    if amount is None:
+        within = F.col("_position") - F.col("_first") + 1
+    else:
+        rows = rows.withColumn("_within", F.sum(amount).over(
+            Window.partitionBy(*keys, "_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)))
+        within = F.col("_within")
+    return (rows.join(sums, same).withColumn(out, (within + F.col("_before")).cast("long"))
+            .select(*df.columns, out))
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank_col: str = "rank",
@@ -60,7 +65,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank_c
     ``order`` should be a total order (add a unique tie-breaker); tied rows
     otherwise receive consecutive ranks in an arbitrary order.
     """
-    return _running(df, keys, order, F.lit(1), rank_col, num_partitions)
+    return _running(df, keys, order, None, rank_col, num_partitions)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -74,7 +79,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     distinct = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = _running(distinct, keys, ["_v"], F.col("_c"), "_end")
+    ranked = _running(distinct, keys, ["_v"], "_c", "_end")
     names = list(probs)
     targets = (distinct.groupBy(*keys).agg(F.sum("_c").alias("_n"))
                .withColumn("_q", F.explode(F.array(*[
