@@ -122,6 +122,27 @@ def test_plain_spans_equal_the_expressions():
         assert sorted(s for s in pii.plain_spans(text) if s[2] < 2) == want, text
 
 
+def test_plain_numbers_equal_the_expressions():
+    card, phone = re.compile(r"[0-9]([ -]?[0-9])+"), re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+    def luhn(digits):
+        return sum(sum(map(int, str(int(d) * (1 + i % 2)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rng, found = random.Random(12), 0
+    for _ in range(4000):
+        text = "".join(rng.choices("0123456789 -+(.x", weights=[9] * 10 + [6, 4, 3, 2, 2, 1], k=60))
+        want = {(m.start(), m.end(), 2) for m in card.finditer(text)
+                if 14 <= len(digits := re.sub("[^0-9]", "", m[0])) <= 19 and luhn(digits)}
+        want |= {(m.start(), m.end(), 3) for m in phone.finditer(text) if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15}
+        assert {s for s in pii.plain_spans(text) if s[2] > 1} == want, text
+        found += len(want)
+    assert found > 100
+
+
+def test_spans_that_start_together_are_ordered_by_kind():
+    assert pii.pii_finder()("1.2.3.4@mail.example.com")[-1] == "email:0:24,ip:0:7"
+
+
 @pytest.mark.parametrize("group", ["women", "femmes", "juden", "inmigrantes"])
 def test_neutral_mentions_do_not_raise_the_score(group):
     rng = random.Random(1)

@@ -6,8 +6,10 @@ The plan depends on document lengths only, so it is made from their histogram
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 from struct import pack
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.shared import Scratch
+from vigil.sources.scratch import Scratch
 from vigil.llm.tokens import file_encoder
 
 #: length, first rank, count, first sequence, offset: ``count`` documents of one
@@ -24,28 +26,28 @@ Run = tuple[int, int, int, int, int]
 
 
 def fullest(left: dict[int, int], capacity: int) -> dict[int, int]:
-    """How many of each size fill one sequence best, the largest size among them."""
-    largest = max(left)
-    came_from: dict[int, tuple[int, int]] = {largest: (0, largest)}
-    for size in sorted(left, reverse=True):
-        copies = left[size] - (size == largest)
-        edge = list(came_from)
-        for _ in range(min(copies, capacity // size)):
-            edge = [total + size for total in edge if total + size <= capacity and total + size not in came_from]
-            came_from.update((total, (total - size, size)) for total in edge)
-            if not edge:
+    """How many of each size fill one sequence best, the largest size among
+    them; ``left`` lists the larger sizes first."""
+    largest = next(iter(left))
+    full, totals, steps = (2 << capacity) - 1, 1 << largest, []  # a bit per total that some choice reaches
+    for size, copies in left.items():
+        for _ in range(min(copies - (size == largest), capacity // size)):
+            more = (totals | totals << size) & full
+            if more == totals:
                 break
-        if capacity in came_from:
+            steps.append((size, totals))
+            totals = more
+        if totals >> capacity:
             break
-    used: dict[int, int] = {}
-    at = max(came_from)
-    while at:
-        at, size = came_from[at]
-        used[size] = used.get(size, 0) + 1
+    used, at = {largest: 1}, totals.bit_length() - 1
+    for size, before in reversed(steps):
+        if not before >> at & 1:
+            used[size] = used.get(size, 0) + 1
+            at -= size
     return used
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = 256) -> list[Run]:
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = 16_384) -> list[Run]:
     """Assign every document of a length histogram to a sequence and offset.
 
     Lengths above an eighth of the capacity are sorted and cut into groups of
@@ -58,28 +60,32 @@ def plan_packing(counts: dict[int, int], capacity: int, groups: int = 256) -> li
     runs: list[Run] = []
     gaps: list[deque[tuple[int, int]]] = [deque() for _ in range(capacity + 1)]  # sequences by free space
     large = sorted(length for length, n in counts.items() if n and length > capacity // 8)
-    bounds = np.cumsum([0, *(counts[length] for length in large)])
-    total = int(bounds[-1])
+    bounds = [0, *accumulate(counts[length] for length in large)]
+    total = bounds[-1]
     slots: dict[int, list[int]] = {}  # rounded size: next and last rank of its documents
     for group in range(groups):
         start, stop = total * group // groups, total * (group + 1) // groups
         if stop > start:
-            size = large[int(np.searchsorted(bounds, stop, "left")) - 1]
+            size = large[bisect_left(bounds, stop) - 1]
             slots.setdefault(size, [start, start])[1] = stop
     sequence = 0
-    while left := {size: stop - start for size, (start, stop) in slots.items() if stop > start}:
+    left = {size: stop - start for size, (start, stop) in reversed(slots.items())}
+    while left:
         used = fullest(left, capacity)
         times = min(left[size] // n for size, n in used.items())
         at = [slots[size][0] + i * times for size, n in used.items() for i in range(n)]
         for size, n in used.items():
             slots[size][0] += n * times
+            left[size] -= n * times
+            if not left[size]:
+                del left[size]
         done = 0
         while done < times:  # stretches in which every slot keeps one actual length
-            kinds = [int(np.searchsorted(bounds, rank + done, "right")) - 1 for rank in at]
-            step = min(times - done, *(int(bounds[kind + 1]) - rank - done for kind, rank in zip(kinds, at)))
+            kinds = [bisect_right(bounds, rank + done) - 1 for rank in at]
+            step = min(times - done, *(bounds[kind + 1] - rank - done for kind, rank in zip(kinds, at)))
             offset = 0
             for kind, rank in zip(kinds, at):
-                runs.append((large[kind], rank + done - int(bounds[kind]), step, sequence, offset))
+                runs.append((large[kind], rank + done - bounds[kind], step, sequence, offset))
                 offset += large[kind]
             gaps[capacity - offset].append((sequence, step))
             sequence += step

@@ -4,6 +4,9 @@ Plain identifiers are found in the text itself. A transducer then rewrites
 look-alike characters, spelled digits and written-out "at" and "dot", keeping
 for each rewritten character the source characters it stands for. Identifiers
 found in the rewritten text are mapped back to the source.
+
+A bare "at" counts only where the dot after it is written out too: "jane at
+example dot com" is an address, "look at example.com" is not.
 """
 
 from __future__ import annotations
@@ -136,10 +139,15 @@ def disguised(text: str) -> bool:
 SPELLED_RUN = re.compile(r"(?:(?:%s)[\s-]?){3}|[0-9][\s-]?(?:%s)\b|\b(?:%s)[\s-]?[0-9]" % (("|".join(SPELLED),) * 3))
 
 
+def in_order(spans: list[Span]) -> list[Span]:
+    """Spans by start, then kind."""
+    return sorted(spans, key=lambda span: (span[0], span[2], span[1]))
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans: the plain ones and those behind a disguise,
     which do not overlap a plain one of their kind. Both are in order."""
-    plain = sorted(plain_spans(text))
+    plain = in_order([*plain_spans(text)])
     if not disguised(text):
         return plain, plain
     clear, starts, ends, changed = rewritten(text)
@@ -149,7 +157,7 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
             span = (starts[start], ends[end - 1], kind)
             if not any(a < span[1] and span[0] < b and kind == k for a, b, k in plain):
                 more.append(span)
-    return plain, sorted(plain + more)
+    return plain, in_order(plain + more)
 
 
 def joined(spans: list[Span]) -> str:

@@ -1,8 +1,9 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes (spark, folder) and reads whole tables: documents (doc_id,
-text), labels (doc_id, toxic) or embeddings (vec_id, embedding). Tokenizer
-files lie in the folder that the environment variable TOKENIZER_DIR names.
+text), labels (doc_id, toxic), embeddings (vec_id, embedding) or pages (page_id,
+url, html). Tokenizer files lie in the folder that the environment variable
+TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import (bpe, embedding_dedup, packing, pii, secrets, simhash, token_counts, token_files, topk,
-                       toxicity)
+from vigil.llm import (bpe, centroids, embedding_dedup, html_text, packing, pii, secrets, simhash, token_counts,
+                       token_files, topk, toxicity, whitening)
 from vigil.llm.shared import per_text, per_texts
 
 #: score from which a document counts as toxic
@@ -123,3 +124,18 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     scores = tuple(token_counts.unigram_scores(docs, tokenizer_file("piece_bpe_32k.model")).items())
     return per_text(docs, "n_words long, n_tokens long", lambda: token_counts.unigram_counter(scores))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along the 16 directions of largest variance, each scaled to variance one."""
+    return whitening.whiten(read(spark, folder, "embeddings"), components=16)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components in 8 clusters."""
+    return centroids.cluster(read(spark, folder, "embeddings"), clusters=8, rounds=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(read(spark, folder, "pages"))

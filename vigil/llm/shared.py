@@ -1,40 +1,14 @@
-"""Helpers shared by the corpus operators: written intermediate tables and
-one-row-per-document computations."""
+"""Computations with one row per document, shared by the corpus operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vigil.session import shared_dir
-
-
-class Scratch:
-    """Tables of one run of a job, written below the shared folder.
-
-    Reading a written table starts a new plan at files that every executor
-    can reach, so lost executors cost a re-read and nothing is computed twice.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.root = f"{shared_dir(spark)}/vigil-{job}-{uuid4().hex}"
-
-    def write(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-        path = f"{self.root}/{name}"
-        df.write.option("compression", compression).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, name: str) -> None:
-        """Remove a table that this run has written and no longer reads."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
 
 def per_text(docs: DataFrame, fields: str, make: Callable[[], Callable[[str], tuple]]) -> DataFrame:
     """One row per document: its doc_id and the fields computed from its whole text.
