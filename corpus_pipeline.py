@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import packing, secrets, simhash, toxicity
 from vigil.llm.queries import TOXIC_FROM, read, tokenizer_file, toxicity_model
-from vigil.llm.shared import Scratch
+from vigil.sources.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,11 +28,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows may share an id or have none, so each gets a key of its own, which is
     written with it: computed again, it could differ.
     """
-    rows = Scratch(spark, "rows").write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
-    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # no name can clash with the key
+    rows = Scratch(spark, "rows").write(docs.select(whole, F.monotonically_increasing_id().alias("place")), "rows")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "place")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "row.text"), shingle_words=3, max_bits=2)
+    copies = groups.where("doc_id.place <> component_id.place").select("doc_id.place")
+    return rows.join(copies, "place", "left_anti").select("row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
