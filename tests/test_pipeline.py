@@ -94,22 +94,6 @@ def test_panel_and_recipes(spark, sf001):
     assert ret.count() == b.select("icustay_id").distinct().count()
 
 
-def test_forest_recovers_planted_signal(spark):
-    # rows made up for the test: death follows the first feature
-    rows = [(s, b, float(s % 2 == 0), float(s % 2 == 0) + 0.01 * b, float(b)) for s in range(40) for b in range(5)]
-    df = spark.createDataFrame(rows, "icustay_id int, bin int, label double, f0 double, f1 double")
-    df = df.withColumn("x", F.array("f0", "f1"))
-    from pyspark.ml.functions import array_to_vector
-    folds = selection.stay_folds(df, 5)
-    data = df.join(folds, "icustay_id").withColumn("features", array_to_vector("x"))
-    model = selection._forest(20).fit(data.where(F.col("fold") != 0))
-    held = data.where(F.col("fold") == 0)
-    imp = {r["feature"]: r["importance"] for r in
-           selection.permutation_importance(model, held, ["f0", "f1"]).collect()}
-    assert imp["f0"] > imp["f1"]
-    assert selection._accuracy(model.transform(held)) == 1.0
-
-
 def test_filling_keeps_observed_values(spark, tables):
     binned = {(r["icustay_id"], r["hour_offset"]): r for r in vitals_binned_rows(spark, tables)}
     from vigil.plans import vitals

@@ -21,18 +21,22 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{shared_dir(spark)}/vigil-{job}-{uuid4().hex}"
-        self._listed = False
+        self._made = False
 
     def _locate(self, path: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def path(self, name: str) -> str:
+        """Where this run may write ``name``."""
+        if not self._made:
+            files, root = self._locate(self.root)
+            self._made = files.mkdirs(root) and files.deleteOnExit(root)
+        return f"{self.root}/{name}"
+
     def write(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-        path = f"{self.root}/{name}"
+        path = self.path(name)
         df.write.option("compression", compression).parquet(path)
-        if not self._listed:
-            files, root = self._locate(self.root)
-            self._listed = files.deleteOnExit(root)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
