@@ -27,6 +27,21 @@ CRYSTALLOID_MV = (225158, 225828, 225944, 225797, 225159, 225823, 225825, 225827
 COLLOID_MV = (220864, 220862, 225174, 225795, 225796)
 # Colloid volumes charted as chart values (carevue).
 COLLOID_CHART = (2510, 3087, 6937, 3088)
+# Items of each class in carevue charts; all other items count as other inputs.
+CHARTED = {
+    "blood": (30179, 30001, 30004),
+    "plasma": (30005, 30180),
+    "crystalloid": (
+        30015, 30018, 30020, 30021, 30058, 30060, 30061, 30063, 30065, 30159, 30160, 30169, 30190, 40850, 41491,
+        42639, 42187, 43819, 41430, 40712, 44160, 42383, 42297, 42453, 40872, 41915, 41490, 46501, 45045, 41984,
+        41371, 41582, 41322, 40778, 41896, 41428, 43936, 44200, 41619, 40424, 41457, 41581, 42844, 42429, 41356,
+        40532, 42548, 44184, 44521, 44741, 44126, 44110, 44633, 44983, 44815, 43986, 45079, 46781, 45155, 43909,
+        41467, 44367, 41743, 40423, 44263, 42749, 45480, 44491, 41695, 46169, 41580, 41392, 45989, 45137, 45154,
+        44053, 41416, 44761, 41237, 44426, 43975, 44894, 41380, 42671),
+    "colloid": (
+        30008, 30009, 42832, 40548, 45403, 44203, 30181, 46564, 43237, 43353, 30012, 46313, 30011, 30016, 42975,
+        42944, 46336, 46729, 40033, 45410, 42731),
+}
 # Bolus thresholds: crystalloids above 248 mL (or 248 mL/h), colloids above 100 mL/h.
 CRYSTALLOID_MIN_ML = 248.0
 COLLOID_MIN_RATE = 100.0
@@ -45,8 +60,31 @@ def _to_ml(amount: Column) -> Column:
     return F.when(_u("amountuom") == "l", amount * 1000.0).when(_u("amountuom") == "ml", amount)
 
 
+def charted_volumes(t: Tables) -> DataFrame:
+    """(icustay_id, time, class, ml) rows of the carevue input charts.
+
+    Blood and plasma count with any amount; a bag that was only marked as
+    stopped counts 0. Crystalloids above 248 up to 2000 mL and colloids above
+    100 and below 2000 mL are boluses. Other items count below 5 litres.
+    """
+    amount, unit = F.col("amount"), _u("amountuom")
+    kind = F.lit("other")
+    for name, items in CHARTED.items():
+        kind = F.when(F.col("itemid").isin(list(items)), name).otherwise(kind)
+    given = F.when((amount > 0) | F.col("stopped").isNotNull(), F.coalesce(amount, F.lit(0.0)))
+    ml = (F.when(F.col("cls").isin("blood", "plasma"), given)
+          .when(F.col("cls") == "crystalloid", F.when(
+              (amount > CRYSTALLOID_MIN_ML) & (amount <= 2000) & (unit == "ml"), F.round(amount)))
+          .when(F.col("cls") == "colloid", F.when((amount > 100) & (amount < 2000), F.round(amount)))
+          .when((amount > 0) & (unit == "l") & (amount < 5), F.round(amount * 1000.0))
+          .when((amount > 0) & unit.isin("ml", "cc") & (amount < 5000), F.round(amount)))
+    return (t["inputevents_cv"].where("icustay_id is not null").withColumn("cls", kind)
+            .select("icustay_id", F.col("charttime").alias("t"), "cls", ml.alias("ml")).where("ml is not null"))
+
+
 def volume_rows(t: Tables, exclude_classified_from_other: bool = False) -> DataFrame:
-    """(icustay_id, time, class, ml) rows of every fluid class.
+    """(icustay_id, time, class, ml) rows of every fluid class, from both
+    charting systems.
 
     By default the 'other' class keeps every metavision input that passes
     its unit and size checks, so classified boluses and blood are counted
@@ -111,7 +149,7 @@ def volume_rows(t: Tables, exclude_classified_from_other: bool = False) -> DataF
            .select("icustay_id", F.col("charttime").alias("t"), F.lit("output").alias("cls"),
                    F.round("value").alias("ml")))
     return (blood.unionByName(plasma).unionByName(cryst).unionByName(coll_mv).unionByName(coll_ce)
-            .unionByName(other).unionByName(out))
+            .unionByName(other).unionByName(charted_volumes(t)).unionByName(out))
 
 
 def _fluid_events(t: Tables, exclude_classified_from_other: bool = False) -> DataFrame:

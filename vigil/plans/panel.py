@@ -113,7 +113,8 @@ def materialize_blocks(t: Tables) -> None:
              ("urine_output_binned", _urine_binned), ("gcs_binned", _gcs_binned),
              ("total_bilirubin_binned", _total_bilirubin), ("weights_binned", _weights_binned),
              ("demographics", _demographics), ("fluid_balance", _fluid_balance),
-             ("sofa_day1", _sofa_day1), ("sofa_binned_False", lambda tt: _sofa_binned(tt, False)), ("sirs_binned", _sirs_binned)]
+             ("sofa_day1", _sofa_day1), ("sofa_binned_False_True", _sofa_binned),
+             ("sirs_binned", _sirs_binned)]
     for name, build in order:
         t.materialize(name, build)
 

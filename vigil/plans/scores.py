@@ -21,7 +21,8 @@ from vigil.plans.cohort import (_eligible_admissions, _infection_cohort, _infect
                                 stays)
 from vigil.plans.gcs import _gcs_binned, gcs_day1
 from vigil.plans.labs import _labs_binned, _labs_day1
-from vigil.plans.treatments import _vasopressor_rates
+from vigil.plans.treatments import (_vasopressor_rates, _vasopressor_rates_given, _weights_day1, highest_rates,
+                                    vasopressor_rows)
 from vigil.plans.urine import _urine_day1, urine_output_binned
 from vigil.plans.ventilation import _ventilation_binned, _ventilation_episodes
 from vigil.plans.vitals import _vitals_day1, _vitals_extremes
@@ -120,12 +121,8 @@ def _total(cols) -> Column:
 
 
 def _vaso_day1(t: Tables, st: DataFrame) -> DataFrame:
-    mv = (t["inputevents_mv"].select("icustay_id", "itemid", "starttime", "rate", "statusdescription")
-          .where(F.col("itemid").isin(list(C.VASOPRESSORS.values()))
-                 & (F.col("statusdescription") != "Rewritten") & F.col("icustay_id").isNotNull()))
-    mv = anchor_window(mv, st, ["icustay_id"], "starttime", "earliestOnset", 0, 24)
-    return mv.groupBy("icustay_id").agg(*[F.max(F.when(F.col("itemid") == i, F.col("rate"))).alias(d)
-                                          for d, i in C.VASOPRESSORS.items()])
+    given = anchor_window(vasopressor_rows(t), st, ["icustay_id"], "t", "earliestOnset", 0, 24)
+    return highest_rates(given, ["icustay_id"], t.stage("weights_day1", _weights_day1), ["icustay_id"])
 
 
 def _lab_extremes(long: DataFrame, keys) -> DataFrame:
@@ -149,8 +146,8 @@ def _sofa_day1(t: Tables) -> DataFrame:
              .join(_vaso_day1(t, st.select("icustay_id", "earliestOnset")), "icustay_id", "left"))
     comp = {"vent_min": F.col("pao2fio2_vent_min"), "novent_min": F.col("pao2fio2_novent_min"),
             "platelet_min": F.col("platelet_min"), "bilirubin_max": F.col("bilirubin_max"),
-            "map_min": F.col("mbp_min"), "dopamine": F.col("dopamine"), "epinephrine": F.col("epinephrine"),
-            "norepinephrine": F.col("norepinephrine"), "dobutamine": F.col("dobutamine"),
+            "map_min": F.col("mbp_min"), "dopamine": F.col("rate_dopamine"), "epinephrine": F.col("rate_epinephrine"),
+            "norepinephrine": F.col("rate_norepinephrine"), "dobutamine": F.col("rate_dobutamine"),
             "gcs": F.col("gcs_min"), "creatinine_max": F.col("creatinine_max"), "urine": F.col("urine_ml")}
     scored = panel.withColumns(sofa_columns(comp))
     return scored.select("subject_id", "hadm_id", "icustay_id", "earliestOnset",
@@ -193,12 +190,13 @@ def cohort_attrition(spark: SparkSession, source) -> DataFrame:
     return counted.withColumn("stays_lost", lost)
 
 
-def _sofa_binned(t: Tables, daily_urine: bool = False) -> DataFrame:
+def _sofa_binned(t: Tables, daily_urine: bool = False, charted: bool = True) -> DataFrame:
     spark = t.spark
     g = grid(t).select(*BIN)
     vitals = t.stage("vitals_extremes_imputed", _vitals_extremes).select(*BIN, "mbp_min")
     labs = _lab_extremes(t.stage("labs_binned", _labs_binned), BIN)
-    vaso = t.stage("vasopressor_rates_binned", _vasopressor_rates)
+    vaso = (t.stage("vasopressor_rates_given", _vasopressor_rates_given) if charted
+            else t.stage("vasopressor_rates_binned", _vasopressor_rates))
     urine = urine_output_binned(spark, t).select(*BIN, "urine")
     gcs = t.stage("gcs_binned", _gcs_binned).select(*BIN, "gcs")
     panel = (g.join(vitals, BIN, "left").join(labs, BIN, "left").join(vaso, BIN, "left")
@@ -216,14 +214,15 @@ def _sofa_binned(t: Tables, daily_urine: bool = False) -> DataFrame:
     return scored.select(*BIN, _total(ORGANS).alias("sofa"), *ORGANS)
 
 
-def sofa_binned(spark: SparkSession, source, daily_urine: bool = False) -> DataFrame:
+def sofa_binned(spark: SparkSession, source, daily_urine: bool = False, charted: bool = True) -> DataFrame:
     """SOFA per grid bin: the day-one ladders over binned components (filled
     mean BP minimum, unfilled lab extremes, vasopressor rates, P/F by
     ventilation flag, filled urine volume, filled coma score); unmeasured
     organs score 0. ``daily_urine`` scales the four-hour urine volume to a
-    day before applying the daily limits."""
+    day before applying the daily limits. Vasopressors count as charted in
+    carevue or infused in metavision; only the latter without ``charted``."""
     t = as_tables(spark, source)
-    return t.stage(f"sofa_binned_{daily_urine}", lambda tt: _sofa_binned(tt, daily_urine))
+    return t.stage(f"sofa_binned_{daily_urine}_{charted}", lambda tt: _sofa_binned(tt, daily_urine, charted))
 
 
 def _sirs_binned(t: Tables) -> DataFrame:

@@ -171,21 +171,53 @@ def weights_day1(spark: SparkSession, source) -> DataFrame:
     return as_tables(spark, source).stage("weights_day1", _weights_day1)
 
 
-def _vasopressor_export(t: Tables) -> DataFrame:
+#: all items of each vasopressor, metavision first
+VASOPRESSOR_ITEMS = {drug: (item, *C.VASOPRESSORS_CV[drug]) for drug, item in C.VASOPRESSORS.items()}
+#: kg of a patient whose weight nobody has charted, where a rate per kg is needed
+USUAL_WEIGHT = 80.0
+
+
+def vasopressor_rows(t: Tables) -> DataFrame:
+    """Rates of the four vasopressors as given in both charting systems:
+    icustay_id, itemid, t, rate (carevue rates may be per minute only)."""
     charted = t["inputevents_cv"].where("rate is not null").select(
         "icustay_id", "itemid", F.col("charttime").alias("t"), "rate")
     infused = t["inputevents_mv"].where("statusdescription <> 'Rewritten'").select(
         "icustay_id", "itemid", F.col("starttime").alias("t"), "rate")
-    items = {d: (i, *C.VASOPRESSORS_CV[d]) for d, i in C.VASOPRESSORS.items()}
-    given = charted.unionByName(infused).where(F.col("itemid").isin([i for drug in items.values() for i in drug]))
-    weights = t.stage("weights_day1", _weights_day1).select("icustay_id", "weight")
+    items = [item for drug in VASOPRESSOR_ITEMS.values() for item in drug]
+    return charted.unionByName(infused).where(F.col("itemid").isin(items) & F.col("icustay_id").isNotNull())
+
+
+def highest_rates(rows: DataFrame, keys: list[str], weights: DataFrame, weight_keys: list[str]) -> DataFrame:
+    """The highest rate of each vasopressor per kg and minute, per group."""
     # the largest rate per item needs no weight, so rows are reduced before that join
-    most = _bin(t, given, "t").groupBy(*BIN, "itemid").agg(F.max("rate").alias("rate"))
+    most = rows.groupBy(*keys, "itemid").agg(F.max("rate").alias("rate"))
     per_kg = (F.when(F.col("itemid").isin(list(C.VASOPRESSORS_CV_PER_MINUTE)), F.try_divide("rate", "weight"))
               .otherwise(F.col("rate")))
-    return (most.join(weights, "icustay_id", "left").groupBy("icustay_id", F.col("hour_offset").alias("bin"))
-            .agg(*[F.max(F.when(F.col("itemid").isin(list(drug)), per_kg)).alias(f"rate_{d}")
-                   for d, drug in items.items()]))
+    return (most.join(weights.select(*weight_keys, "weight"), weight_keys, "left").groupBy(*keys)
+            .agg(*[F.max(F.when(F.col("itemid").isin(list(items)), per_kg)).alias(f"rate_{drug}")
+                   for drug, items in VASOPRESSOR_ITEMS.items()]))
+
+
+def _bin_weights(t: Tables) -> DataFrame:
+    """Body weight per grid bin: charted and filled, else from an echo report
+    of the bin, else the usual weight."""
+    stays = t.stage("infection_onset", _infection_onset).select("icustay_id", "hadm_id", "earliestOnset")
+    reports = echo_reports(t.spark, t).select("hadm_id", "charttime", (F.col("weight") * C.LB_TO_KG).alias("kg"))
+    echo = (assign_bins(reports, stays, ["hadm_id"], "charttime", "earliestOnset", C.GRID_START, C.GRID_STOP,
+                        C.GRID_STEP).groupBy(*BIN).agg(F.avg("kg").alias("weight_echo")))
+    return (t.stage("weights_binned", _weights_binned).join(echo, BIN, "left")
+            .select(*BIN, F.coalesce("weight", "weight_echo", F.lit(USUAL_WEIGHT)).alias("weight")))
+
+
+def _vasopressor_rates_given(t: Tables) -> DataFrame:
+    rows = _bin(t, vasopressor_rows(t).where("rate > 0"), "t")
+    return highest_rates(rows, BIN, _bin_weights(t), BIN)
+
+
+def _vasopressor_export(t: Tables) -> DataFrame:
+    return (highest_rates(_bin(t, vasopressor_rows(t), "t"), BIN, t.stage("weights_day1", _weights_day1), ["icustay_id"])
+            .withColumnRenamed("hour_offset", "bin"))
 
 
 def vasopressor_export(spark: SparkSession, source) -> DataFrame:
