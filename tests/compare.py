@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("patients", "admissions", "icustays", "chartevents", "labevents", "outputevents",
-          "inputevents_mv", "procedureevents_mv", "prescriptions", "microbiologyevents",
+          "inputevents_cv", "inputevents_mv", "procedureevents_mv", "prescriptions", "microbiologyevents",
           "noteevents", "d_items")
 
 

@@ -226,3 +226,43 @@ def nearest_in_group(left: DataFrame, right: DataFrame, keys: Sequence[str], ts:
             .when(ok_b, F.col("_before")).when(ok_a, F.col("_after")))
     return s.select(*[F.col("_row")[c].alias(c) for c in lcols],
                     pick["v"].alias(out_value), pick["t"].alias(out_ts))
+
+
+def number_events(events: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], identity: Sequence[str],
+                  number_col: str, gap_col: str, width_hours: int = 24) -> DataFrame:
+    """Number each entity's events from 1 by (ts, order) and add the whole
+    seconds since its event before (NULL for the first). Rows that share their
+    ``identity`` are copies and count once; times must not be NULL.
+
+    Events are shuffled once, by entity and time bucket, so a busy entity is
+    spread over many tasks. What a bucket needs from earlier ones, their number
+    of events and last time, comes from one row per entity and bucket.
+    """
+    bucket = F.floor(epoch_micros(ts) / F.lit(width_hours * MICROS_PER_HOUR))
+    rows = (events.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+            .dropDuplicates([*keys, "_bucket", *identity]))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(ts, *order)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max(ts).alias("_end"))
+              .select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                      F.max("_end").over(earlier).alias("_last")))
+    numbered = rows.withColumns({"_row": F.row_number().over(within), "_previous": F.lag(ts).over(within)})
+    return numbered.join(before, [*keys, "_bucket"]).select(
+        *events.columns, (F.col("_row") + F.col("_before")).cast("long").alias(number_col),
+        F.timestamp_diff("SECOND", F.coalesce("_previous", "_last"), F.col(ts)).alias(gap_col))
+
+
+def trailing_minimum(points: DataFrame, keys: Sequence[str], ts: str, value: str,
+                     hours: dict[str, int]) -> DataFrame:
+    """The lowest value of the last hours up to each point, both ends included,
+    one column per entry of ``hours``.
+
+    Each point goes to its own time bucket, as wide as the longest reach, and as
+    context to the next, so a window never holds more than two buckets of an entity.
+    """
+    width = max(hours.values()) * MICROS_PER_HOUR
+    own = points.withColumn("_us", epoch_micros(ts)).withColumn("_own", F.floor(F.col("_us") / F.lit(width)))
+    rows = own.withColumn("_bucket", F.explode(F.array("_own", F.col("_own") + 1)))
+    order = Window.partitionBy(*keys, "_bucket").orderBy("_us")
+    lows = {name: F.min(value).over(order.rangeBetween(-reach * MICROS_PER_HOUR, 0)) for name, reach in hours.items()}
+    return rows.withColumns(lows).where(F.col("_bucket") == F.col("_own")).select(*points.columns, *hours)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.impute import Ladder, impute_ladder
-from vigil.operators.temporal import anchor_window, assign_bins
+from vigil.operators.temporal import anchor_window, assign_bins, interval_join, trailing_minimum
 from vigil.plans import concepts as C
 from vigil.plans.cohort import _infection_onset, grid
 from vigil.sources.tables import Tables, as_tables
@@ -160,3 +160,30 @@ def approx_lab_quantiles(spark: SparkSession, source, accuracy: int = 10_000) ->
     q = F.percentile_approx("valuenum", [0.5, 0.9], accuracy)
     return (v.groupBy("itemid").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("itemid", "n", F.col("_q")[0].alias("median_est"), F.col("_q")[1].alias("p90_est")))
+
+
+#: creatinine item, its highest plausible value (mg/dL), and the hours over which lows count
+CREATININE, CREATININE_MAX = 50912, 150
+LOWS = {"low_48h": 48, "low_7d": 7 * 24}
+
+
+def kidney_injury_stages(spark: SparkSession, source) -> DataFrame:
+    """KDIGO stage (0 to 3) of acute kidney injury at every creatinine
+    measurement within an ICU stay, against the patient's lowest values of the
+    last 48 hours and 7 days, those before the stay included.
+
+    A rise of 0.3 mg/dL within 48 hours or by half within 7 days is stage 1;
+    double is stage 2; three times, or 4 mg/dL with stage 1 met, is stage 3."""
+    t = as_tables(spark, source)
+    values = (t["labevents"].where((F.col("itemid") == CREATININE) & (F.col("valuenum") > 0)
+                                   & (F.col("valuenum") <= CREATININE_MAX))
+              .groupBy("subject_id", "charttime").agg(F.max("valuenum").alias("creatinine")))
+    rows = interval_join(trailing_minimum(values, ["subject_id"], "charttime", "creatinine", LOWS),
+                         t["icustays"].select("subject_id", "icustay_id", "intime", "outtime"), ["subject_id"],
+                         "charttime", "intime", "outtime", keep=["icustay_id"])
+    rise = F.round(F.col("creatinine") - F.col("low_48h"), 3)
+    ratio = F.round(F.col("creatinine") / F.col("low_7d"), 3)
+    injured = (rise >= 0.3) | (ratio >= 1.5)
+    stage = (F.when((ratio >= 3) | (injured & (F.col("creatinine") >= 4)), 3).when(ratio >= 2, 2)
+             .when(injured, 1).otherwise(0))
+    return rows.select("icustay_id", "charttime", "creatinine", *LOWS, stage.alias("stage")).distinct()

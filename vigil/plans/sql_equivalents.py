@@ -750,8 +750,44 @@ def _constraint_rules() -> list[str]:
 
 CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(_constraint_rules())
 
+
+def _events_of(table: str, time: str) -> str:
+    return f"SELECT DISTINCT '{table}' AS source, row_id, subject_id, hadm_id, {time} AS event_time FROM {table}"
+
+
+PATIENT_EVENT_LOG_SQL = f"""
+WITH e AS ({" UNION ALL ".join([
+    *(_events_of(table, "charttime") for table in ("chartevents", "labevents", "outputevents", "inputevents_cv")),
+    *(_events_of(table, "starttime") for table in ("inputevents_mv", "procedureevents_mv")),
+    _events_of("prescriptions", "startdate"),
+    *(_events_of(table, "coalesce(charttime, CAST(chartdate AS TIMESTAMP))")
+      for table in ("microbiologyevents", "noteevents"))])})
+SELECT source, row_id, subject_id, hadm_id, event_time, row_number() OVER w AS seq,
+       date_sub('second', lag(event_time) OVER w, event_time) AS gap_seconds
+FROM e WHERE event_time IS NOT NULL
+WINDOW w AS (PARTITION BY subject_id ORDER BY event_time, source, row_id)
+"""
+
+KIDNEY_INJURY_STAGES_SQL = """
+WITH v AS (SELECT subject_id, charttime, max(valuenum) AS creatinine FROM labevents
+           WHERE itemid = 50912 AND valuenum > 0 AND valuenum <= 150 GROUP BY ALL),
+l AS (SELECT v.*, (SELECT min(o.creatinine) FROM v o WHERE o.subject_id = v.subject_id
+                    AND o.charttime BETWEEN v.charttime - INTERVAL 48 HOUR AND v.charttime) AS low_48h,
+                  (SELECT min(o.creatinine) FROM v o WHERE o.subject_id = v.subject_id
+                    AND o.charttime BETWEEN v.charttime - INTERVAL 7 DAY AND v.charttime) AS low_7d FROM v),
+r AS (SELECT DISTINCT s.icustay_id, l.charttime, l.creatinine, l.low_48h, l.low_7d,
+             round(l.creatinine - l.low_48h, 3) AS rise, round(l.creatinine / l.low_7d, 3) AS ratio
+      FROM l JOIN icustays s ON s.subject_id = l.subject_id AND l.charttime BETWEEN s.intime AND s.outtime)
+SELECT icustay_id, charttime, creatinine, low_48h, low_7d,
+       CASE WHEN ratio >= 3 OR (creatinine >= 4 AND (rise >= 0.3 OR ratio >= 1.5)) THEN 3
+            WHEN ratio >= 2 THEN 2 WHEN rise >= 0.3 OR ratio >= 1.5 THEN 1 ELSE 0 END AS stage
+FROM r
+"""
+
 # name of the plan -> statement of what it returns
 BY_QUERY = {
+    "patient_event_log": PATIENT_EVENT_LOG_SQL,
+    "kidney_injury_stages": KIDNEY_INJURY_STAGES_SQL,
     "eligible_admissions": ELIGIBLE_ADMISSIONS_SQL,
     "antibiotic_events": ANTIBIOTIC_EVENTS_SQL,
     "infection_onset": INFECTION_ONSET_SQL,
