@@ -22,9 +22,10 @@ from vigil.operators.trajectory import (apply_scaler, build_transitions, episode
                                         keep_complete_episodes, nonzero_quantile_level, shape_reward)
 from vigil.plans import concepts as C
 from vigil.plans.panel import PANEL_COLUMNS, panel
-from vigil.operators.rank import rank_level, rank_within
+from vigil.operators.rank import hash_order, rank_level, rank_within
 from vigil.plans.splits import split_by_entity, split_stratified
 from vigil.plans.treatments import _vasopressor_rates, max_rate, sum_rate
+from vigil.sources.datasets import publish_dataset, read_dataset
 from vigil.sources.tables import Tables, as_tables
 
 EPISODE_LENGTH = 20
@@ -173,3 +174,44 @@ def transitions_recipe_a(spark: SparkSession, source, seed: int = 42) -> DataFra
     statistics."""
     t = as_tables(spark, source)
     return t.stage(f"recipe_a_{seed}", lambda tt: _recipe_a(tt, seed))
+
+
+def _standardised_episodes(t: Tables, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Recipe B steps with 'train', 'val' and 'test' episodes and z-scored
+    states, and the mean and SD of each feature in the training steps."""
+    steps = transitions_recipe_b(t.spark, t).drop("split")
+    stays = steps.select("icustay_id").distinct().withColumn("_h", hash_order(seed, "icustay_id"))
+    n = stays.select(F.count(F.lit(1))).scalar()
+    held_out, place = F.ceil(n / 5), F.col("_r")
+    split = F.when(place <= F.ceil(held_out / 2), "test").when(place <= held_out, "val").otherwise("train")
+    rows = steps.join(rank_within(stays, [], ["_h", "icustay_id"], "_r").select("icustay_id", split.alias("split")),
+                      "icustay_id")
+    flat = rows.where("split = 'train'").select(*(F.get("state", F.lit(i)).alias(c) for i, c in enumerate(STATE_COLUMNS_B)))
+    stats = fit_scaler(flat, STATE_COLUMNS_B)
+    scaler = (stats.select(F.posexplode(F.arrays_zip("mean", "sd")).alias("place", "v"))
+              .select("place", F.element_at(F.array(*map(F.lit, STATE_COLUMNS_B)), F.col("place") + 1).alias("feature"),
+                      "v.mean", "v.sd"))
+    return apply_scaler(rows, stats, ["state", "next_state"]), scaler
+
+
+def publish_training_set(spark: SparkSession, source, output: str | None = None, seed: int = 42) -> DataFrame:
+    """Publish the standardised episodes of recipe B as a new dataset version
+    and profile what was published, per split and feature.
+
+    A fifth of the episodes is held out, half of it (rounded up) as 'test' and
+    the rest as 'val'. Earlier versions stay readable, see
+    ``vigil.sources.datasets``."""
+    t = as_tables(spark, source)
+    path = output or t.stage_path("training_set", str(seed))
+    rows, scaler = _standardised_episodes(t, seed)
+    version = publish_dataset(rows, scaler, path, list(STATE_COLUMNS_B), seed)
+    published = read_dataset(spark, path, version=version)
+    sizes = published.groupBy("split").agg(F.count_distinct("icustay_id").alias("n_episodes"),
+                                           F.count(F.lit(1)).alias("n_steps"))
+    values = (published.select("split", F.posexplode("state").alias("place", "value")).groupBy("split", "place")
+              .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd")))
+    every = spark.createDataFrame([(split, i, name) for split in ("train", "val", "test")
+                                   for i, name in enumerate(STATE_COLUMNS_B)], "split string, place int, feature string")
+    return (every.join(sizes, "split", "left").join(values, ["split", "place"], "left")
+            .fillna(0, ["n_episodes", "n_steps", "n_values"])
+            .select("split", "feature", "n_episodes", "n_steps", "n_values", "mean", "sd"))

@@ -1,5 +1,5 @@
-"""Readers and writers around the pipeline: feature CSVs, exports, metric
-tables, split datasets and training loss logs."""
+"""Readers and writers around the pipeline: feature CSVs, exports and training
+loss logs."""
 
 from __future__ import annotations
 
@@ -45,21 +45,3 @@ def read_features(spark: SparkSession, path: str, numeric: Sequence[str], requir
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header (replacing an earlier export)."""
     df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def append_metrics(df: DataFrame, path: str) -> DataFrame:
-    """Append rows to a metrics table (created if absent); columns align by
-    name when read back with schema merging."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.option("mergeSchema", True).parquet(path)
-
-
-def write_dataset(df: DataFrame, path: str, split: str = "split") -> None:
-    """Store a dataset partitioned by its split column."""
-    df.write.mode("overwrite").partitionBy(split).parquet(path)
-
-
-def read_dataset(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
-    """Read a stored dataset, optionally one split (partition pruning)."""
-    df = spark.read.parquet(path)
-    return df if split is None else df.where(F.col("split") == split)

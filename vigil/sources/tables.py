@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Small stages read by many plans: written once, so each later plan reads them
 # instead of embedding their whole lineage again.
-SHARED_STAGES = frozenset({"infection_onset", "infection_cohort", "cohort_grid", "chart_items", "vitals_binned", "vitals_imputed",
+SHARED_STAGES = frozenset({"infection_onset", "infection_cohort", "cohort_grid", "chart_items", "vitals_binned",
+                           "vitals_imputed", "vitals_extremes_imputed",
                            "labs_binned", "blood_gas_binned_draws", "gcs_binned", "ventilation_binned",
                            "urine_output_binned", "vasopressor_rates_binned"})
 
