@@ -9,29 +9,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators.qnet import (TrainConfig, backward, fit_q, flatten, forward, greedy_columns, huber_grad,
-                                  init_weights, score_q, target_name, td_values, unflatten)
+                                  init_weights, score_q, squared_grad, target_name, td_values, unflatten)
 from vigil.operators.trajectory import (apply_scaler, build_transitions, fit_scaler, keep_complete_episodes,
                                         nonzero_quantile_level, shape_reward)
 from vigil.plans.splits import split_by_entity, split_stratified
 from vigil.sources.io import read_loss_log
 
 
-def test_backward_matches_finite_differences():
+@pytest.mark.parametrize("head, error", [(0, huber_grad), (9, huber_grad), (9, squared_grad)])
+def test_backward_matches_finite_differences(head, error):
     rng = np.random.default_rng(0)
     d = 5
-    w = init_weights(d, 3, hidden=7, n_actions=4)
+    w = init_weights(d, 3, hidden=7, n_actions=4, head=head)
     x = rng.normal(size=(6, d))
     act = rng.integers(0, 4, 6)
     y = rng.normal(size=6)
 
     def loss(vec):
-        ww = unflatten(vec, d, 7, 4)
+        ww = unflatten(vec, d, 7, 4, head)
         q = forward(ww, x)
-        return huber_grad(q[np.arange(6), act] - y)[0].sum()
+        return error(q[np.arange(6), act] - y)[0].sum()
 
     vec = flatten(w)
     q, cache = forward(w, x, keep=True)
-    _, dl = huber_grad(q[np.arange(6), act] - y)
+    _, dl = error(q[np.arange(6), act] - y)
     dq = np.zeros_like(q)
     dq[np.arange(6), act] = dl
     g = flatten(backward(w, cache, dq))
@@ -91,7 +92,9 @@ def test_fit_q_reduces_loss(spark):
              int(i % 25), int((i + 1) % 25), 5.0) for i in range(n)]
     df = spark.createDataFrame(rows, "state array<double>, next_state array<double>, reward double, done int, "
                                      "action int, next_action int, sofa double")
-    weights, hist = fit_q(df, None, d, [TrainConfig("a", lr=1e-2, gamma=0.5), TrainConfig("b", lr=1e-2, seed=7)], 15)
+    weights, hist = fit_q(df, None, d, [
+        TrainConfig("a", lr=1e-2, gamma=0.5), TrainConfig("b", lr=1e-2, seed=7),
+        TrainConfig("c", lr=1e-2, gamma=0.5, head=16, loss="squared")], 15)
     h = pd.DataFrame(hist)
     for name, part in h.groupby("config"):
         assert part["train_loss"].iloc[-1] < part["train_loss"].iloc[0]

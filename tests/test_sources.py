@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from vigil.plans import concepts as C
-from vigil.sources import constraints, ingest
+from vigil.sources import constraints, ingest, schemas
 from vigil.sources.tables import Tables
 from vigil.streaming import vital_bins
 
@@ -77,3 +77,8 @@ def test_stream_equals_batch(spark, sf001, tmp_path):
     again = vital_bins.stream_vital_bins(spark, sf001, output=str(tmp_path / "table"),
                                          checkpoint=str(tmp_path / "ck")).toPandas()
     assert again.sort_values(key)["n"].tolist() == g["n"].tolist()
+
+
+def test_constraints_scan_each_table_once(spark, sf001):
+    plan = constraints.check_constraints(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len(schemas.RAW_TABLES) + 4  # and the four parent tables for their keys

@@ -50,14 +50,16 @@ def build_transitions(df: DataFrame, episode: str, order: str, state_cols: Seque
 
 
 def shape_reward(df: DataFrame, episode: str, order: str, score: str, died: str, step_weight: float = 0.6,
-                 terminal: float = 24.0, null_difference_as_zero: bool = False) -> DataFrame:
+                 terminal: float = 24.0, null_difference_as_zero: bool = False, last_weight: float = 0.0) -> DataFrame:
     """reward = step_weight x (score - next score) on inner steps; on the
-    last step -terminal if died else +terminal (plus the inner term when
+    last step -terminal if died else +terminal, less last_weight x score (plus the inner term when
     ``null_difference_as_zero`` adds a zero difference, as one recipe does)."""
     w = Window.partitionBy(episode).orderBy(order)
     diff = F.lit(step_weight) * (F.col(score) - F.lead(score).over(w))
     last = F.lead(order).over(w).isNull()
     term = F.when(F.col(died) == 1, F.lit(-terminal)).otherwise(F.lit(terminal))
+    if last_weight:
+        term = term - F.lit(last_weight) * F.coalesce(F.col(score), F.lit(0))
     if null_difference_as_zero:
         reward = F.coalesce(diff, F.lit(0.0)) + F.when(last, term).otherwise(F.lit(0.0))
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.operators.aggregate import box_stats
-from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, init_weights, score_q,
+from vigil.operators.qnet import (TrainConfig, fit_q, greedy_columns, history_frame, score_q,
                                   target_name)
 from vigil.plans.trajectories import STATE_COLUMNS_B, _recipe_b
 from vigil.sources.io import read_loss_log, write_loss_log
@@ -25,7 +25,9 @@ D = len(STATE_COLUMNS_B)
 BASE = TrainConfig("base", gamma=0.99, lr=1e-5, seed=42, tau=0.005)
 SWEEP = (BASE, TrainConfig("gamma_0.95", gamma=0.95, lr=1e-5, seed=42, tau=0.005),
          TrainConfig("lr_5e-5", gamma=0.99, lr=5e-5, seed=42, tau=0.005),
-         TrainConfig("seed_7", gamma=0.99, lr=1e-5, seed=7, tau=0.005))
+         TrainConfig("seed_7", gamma=0.99, lr=1e-5, seed=7, tau=0.005),
+         TrainConfig("heads_256", gamma=0.99, lr=1e-5, seed=42, tau=0.005, head=256),
+         TrainConfig("squared_loss", gamma=0.99, lr=1e-5, seed=42, tau=0.005, loss="squared"))
 # Discount used by the evaluation reports.
 REPORT_GAMMA = 0.99
 TERMINAL = 24.0
@@ -78,11 +80,11 @@ def trained_weights(t: Tables, name: str = BASE.name, epochs: int = 100) -> dict
     return w if w is not None else _train_base(t, epochs)[0][name]
 
 
-def score_q_values(spark: SparkSession, source, weights: dict | None = None, seed: int = 42) -> DataFrame:
+def score_q_values(spark: SparkSession, source, weights: dict | None = None) -> DataFrame:
     """The 25 action values of each transition's state under the given
-    dueling-network weights (by default the seeded initial network)."""
+    dueling-network weights (by default those that training has kept)."""
     t = as_tables(spark, source)
-    w = weights or init_weights(D, seed)
+    w = weights or trained_weights(t)
     tr = transitions(t).select("icustay_id", "step", "split", "state", "action")
     return score_q(tr, w, D)
 
@@ -91,7 +93,7 @@ def greedy_policy(spark: SparkSession, source, weights: dict | None = None) -> D
     """Per step under the trained network: best action (first maximum), its value,
     its softmax probability and the value of the logged clinician action."""
     t = as_tables(spark, source)
-    q = score_q_values(spark, t, weights or trained_weights(t))
+    q = score_q_values(spark, t, weights)
     return q.select("icustay_id", "step", "split", "action", *[c.alias(k) for k, c in greedy_columns().items()])
 
 
@@ -147,10 +149,11 @@ def training_loss_series(spark: SparkSession, source, epochs: int = 100) -> Data
 
 
 def run_experiments(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
-    """Sweep discount (0.95), learning rate (5e-5) and seed (7) one at a time
-    around the base settings; all runs train in the same passes. Returns one
-    summary row per run (best validation loss, final training loss, held-out
-    agreement with clinicians) and writes the loss series beside it."""
+    """Sweep discount (0.95), learning rate (5e-5), seed (7), heads (a hidden
+    layer of 256 units) and loss (squared) one at a time around the base
+    settings; all runs train in the same passes. Returns one summary row per run
+    (best validation loss, final training loss, held-out agreement with
+    clinicians) and writes the loss series beside it."""
     t = as_tables(spark, source)
     tr = transitions(t)
     weights, hist = fit_q(tr.where(F.col("split") == "train"), tr.where(F.col("split") == "val"), D,
@@ -171,10 +174,11 @@ def run_experiments(spark: SparkSession, source, epochs: int = 100) -> DataFrame
     return rows.join(summary, "config", "left")
 
 
-def _evaluate(t: Tables, epochs: int) -> DataFrame:
+def _evaluate(t: Tables, epochs: int, last_weight: float = 0.0) -> DataFrame:
     w = trained_weights(t, BASE.name, epochs)
     tr = transitions(t).where(F.col("split") == "test").select(
-        "icustay_id", "step", "state", "action", "reward", "done", "died")
+        "icustay_id", "step", "state", "action", "done", "died",
+        (F.col("reward") - last_weight * F.col("done") * F.coalesce("sofa", F.lit(0))).alias("reward"))
     s = score_q(tr, w, D)
     g = greedy_columns()
     return s.select("icustay_id", "step", "died", "reward", g["agent_action"].alias("agent_action"),
@@ -182,12 +186,13 @@ def _evaluate(t: Tables, epochs: int) -> DataFrame:
                     g["physician_q"].alias("physician_q"), g["agent_prob"].alias("agent_prob"))
 
 
-def evaluate_policy(spark: SparkSession, source, epochs: int = 100) -> DataFrame:
+def evaluate_policy(spark: SparkSession, source, epochs: int = 100, last_weight: float = 0.0) -> DataFrame:
     """Per held-out step: outcome, reward, agent and clinician actions, their
     values under the trained network, and the agent's softmax confidence.
-    Episodes are the stays themselves."""
+    Episodes are the stays themselves. ``last_weight`` times the last SOFA score
+    is taken off an episode's terminal reward."""
     t = as_tables(spark, source)
-    return t.stage(f"evaluate_policy_{epochs}", lambda tt: _evaluate(tt, epochs))
+    return t.stage(f"evaluate_policy_{epochs}_{last_weight}", lambda tt: _evaluate(tt, epochs, last_weight))
 
 
 def discounted_returns(spark: SparkSession, source, gamma: float = REPORT_GAMMA) -> DataFrame:
