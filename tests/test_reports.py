@@ -54,7 +54,8 @@ def test_td_targets_equal_numpy(spark, tables, steps):
 def test_evaluation_covers_the_held_out_steps(spark, tables, steps, held_out):
     test = steps[steps["split"] == "test"]
     assert len(held_out) == len(test) > 0
-    assert np.allclose(held_out["reward"], test["reward"]) and (held_out["physician_action"].values == test["action"].values).all()
+    assert np.allclose(held_out["reward"], test["reward"])
+    assert (held_out["physician_action"].values == test["action"].values).all()
     weighted = ordered(policy.evaluate_policy(spark, tables, EPOCHS, last_weight=0.5))
     assert np.allclose(weighted["reward"], test["reward"] - 0.5 * test["done"] * test["sofa"].fillna(0))
 
