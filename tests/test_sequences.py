@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.operators.courses import join_courses
 from vigil.operators.rank import rank_within
 from vigil.operators.temporal import number_events, trailing_minimum
 
@@ -48,3 +49,27 @@ def test_ranks_over_many_ranges(spark):
     ranked = rank_within(rows, ["k"], ["v"], "r", num_partitions=500).collect()
     for key in (0, 1):
         assert [row.r for row in sorted((r for r in ranked if r.k == key), key=lambda r: r.v)] == list(range(1, 1501))
+
+
+def test_courses_equal_a_scan_of_every_hour(spark):
+    # (drug, first hour, last hour, rate); one run lasts four days, copies and empty runs change nothing
+    runs = [("a", 0, 3, 1.0), ("a", 2, 5, 4.0), ("a", 2, 5, 4.0), ("a", 5, 6, None), ("a", 7, 7, 9.0), ("a", 8, 9, None),
+            ("a", 20, 116, 2.0), ("a", 30, 31, 3.0), ("a", 40, 41, None), ("b", 6, 8, 5.0)]
+    given = spark.createDataFrame(runs, "drug string, first int, last int, rate double").select(
+        "drug", F.timestamp_add("HOUR", "first", F.expr(START)).alias("s"),
+        F.timestamp_add("HOUR", "last", F.expr(START)).alias("e"), "rate")
+    got = {(r.drug, r.course): r for r in join_courses(given, ["drug"], "s", "e", "rate").collect()}
+    zero = min(r.s for r in got.values())
+    found = {key: ((r.s - zero).total_seconds() / 3600, (r.e - zero).total_seconds() / 3600, r.rate_max, r.rate_mean)
+             for key, r in got.items()}
+    want, number = {}, {"a": 0, "b": 0}
+    for drug in number:
+        hours = {h: [r for d, a, b, r in runs if d == drug and a <= h < b] for h in range(120)}
+        for start in [h for h in hours if hours[h] and not hours.get(h - 1)]:
+            end = next(h for h in range(start, 121) if not hours.get(h))
+            known = [max(r for r in hours[h] if r is not None) for h in range(start, end) if any(hours[h])]
+            number[drug] += 1
+            want[drug, number[drug]] = (start, end, max(known, default=None),
+                                        pytest.approx(sum(known) / len(known)) if known else None)
+    assert found == want
+    assert join_courses(given.limit(0), ["drug"], "s", "e", "rate").count() == 0

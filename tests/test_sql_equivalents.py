@@ -6,12 +6,15 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import check_against_sql
-from vigil.plans import (blood_gas, cohort, demographics, events, gcs, labs, notes, quality, splits, treatments,
+from vigil.plans import (blood_gas, cohort, demographics, events, gcs, labs, notes, quality, shock, splits, treatments,
                          urine, vitals)
 from vigil.plans.sql_equivalents import BY_QUERY
 from vigil.sources import constraints
 
 PLANS = {
+    "lookahead_audit": vitals.lookahead_audit,
+    "vasopressor_courses": shock.vasopressor_courses,
+    "septic_shock_onset": shock.septic_shock_onset,
     "patient_event_log": events.patient_event_log,
     "kidney_injury_stages": labs.kidney_injury_stages,
     "eligible_admissions": cohort.eligible_admissions,

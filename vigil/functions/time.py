@@ -48,3 +48,8 @@ def hour_bucket(ts, anchor, step_hours: int) -> Column:
     """
     delta = F.timestamp_diff("MICROSECOND", _col(anchor), _col(ts))
     return (F.floor(delta / F.lit(step_hours * MICROS_PER_HOUR)) * step_hours).cast("int")
+
+
+def from_epoch_micros(micros) -> Column:
+    """The zone-less timestamp that many microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

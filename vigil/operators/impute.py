@@ -8,7 +8,7 @@ subqueries evaluated once and inlined as literals, not joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ class Ladder:
       'population' - mean of all observed bin values
     then ``const`` if given. ``observed`` optionally narrows which values
     count as observed (e.g. only positive volumes); ``mean_rows`` narrows
-    which rows feed the two means.
+    which rows feed the two means. ``flag`` names a 0/1 column that marks filled
+    values, ``filled_by`` one that tells the rung: 'observed', one of the above
+    or 'const'.
     """
     source: str
     out: str
@@ -35,7 +37,7 @@ class Ladder:
     flag: str | None = None
     observed: Column | None = None
     mean_rows: Column | None = None
-    extra: dict = field(default_factory=dict)
+    filled_by: str | None = None
 
 
 def impute_ladder(df: DataFrame, keys: Sequence[str], order: str, ladders: Sequence[Ladder],
@@ -78,6 +80,9 @@ def impute_ladder(df: DataFrame, keys: Sequence[str], order: str, ladders: Seque
         new_cols[lad.out] = F.coalesce(*parts)
         if lad.flag:
             new_cols[lad.flag] = F.when(obs.isNull(), F.lit(1)).otherwise(F.lit(0))
+        if lad.filled_by:
+            new_cols[lad.filled_by] = F.coalesce(*[F.when(part.isNotNull(), F.lit(name)) for name, part in
+                                                   zip(["observed", *lad.rungs, "const"], parts)])
     # one projection for every filled column: the plan is analysed once
     return df.withColumns(new_cols)
 

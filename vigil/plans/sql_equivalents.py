@@ -167,6 +167,25 @@ f AS (
 SELECT *, CASE WHEN sbp > 30 THEN round(least(hr / sbp, 5.0), 3) END AS shock_index FROM f
 """
 
+LOOKAHEAD_AUDIT_SQL = f"""
+WITH b AS ({VITALS_BINNED_SQL}), g AS ({COHORT_GRID_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT icustay_id, hour_offset, '{c}' AS concept, {c}_mean AS v FROM b" for c in C.VITAL_NAMES)}),
+late AS (SELECT DISTINCT g.icustay_id, g.hour_offset, {_VITAL_CASE} AS concept
+         FROM g JOIN chartevents e ON e.icustay_id = g.icustay_id AND charttime >= bin_start_time AND charttime < bin_end_time
+         WHERE (error IS NULL OR error = 0) AND (storetime IS NULL OR storetime > bin_end_time)),
+f AS (SELECT l.*, k.concept IS NOT NULL AS late, lag(v) OVER w AS before, lead(v) OVER w AS after,
+             avg(v) OVER (PARTITION BY l.icustay_id, l.concept) AS mean
+      FROM long l LEFT JOIN late k ON k.icustay_id = l.icustay_id AND k.hour_offset = l.hour_offset AND k.concept = l.concept
+      WINDOW w AS (PARTITION BY l.icustay_id, l.concept ORDER BY l.hour_offset)),
+c AS (SELECT concept, count(*) AS n, count(*) FILTER (WHERE v IS NOT NULL AND NOT late) AS n_known,
+             count(*) FILTER (WHERE v IS NOT NULL AND late) AS n_late,
+             count(*) FILTER (WHERE v IS NULL AND before IS NOT NULL) AS n_carried,
+             count(*) FILTER (WHERE v IS NULL AND before IS NULL AND coalesce(after, mean) IS NOT NULL) AS n_future,
+             count(*) FILTER (WHERE v IS NULL AND before IS NULL AND coalesce(after, mean) IS NULL) AS n_default
+      FROM f GROUP BY concept)
+SELECT *, (n_late + n_future) / n AS lookahead_share FROM c
+"""
+
 STAY_COVERAGE_SQL = f"""
 SELECT icustay_id, count(*) AS n_bins,
        count(*) FILTER (WHERE hr_imputed = 0) AS n_observed,
@@ -784,8 +803,72 @@ SELECT icustay_id, charttime, creatinine, low_48h, low_7d,
 FROM r
 """
 
+_VASO_DRUG = "CASE " + " ".join(f"WHEN itemid IN ({_in((item, *C.VASOPRESSORS_CV[drug]))}) THEN '{drug}'"
+                               for drug, item in C.VASOPRESSORS.items()) + " END"
+
+VASOPRESSOR_COURSES_SQL = f"""
+WITH st AS (SELECT DISTINCT o.icustay_id, o.hadm_id, o.earliestOnset AS t0
+            FROM ({INFECTION_ONSET_SQL}) o JOIN icustays s ON o.icustay_id = s.icustay_id
+            WHERE o.earliestOnset BETWEEN s.intime AND s.outtime),
+kg AS (SELECT icustay_id, charttime, CASE WHEN itemid IN ({_in(C.WEIGHT_LB)}) THEN valuenum * {C.LB_TO_KG}
+              WHEN itemid IN ({_in(C.WEIGHT_OZ)}) THEN valuenum * {C.OZ_TO_KG} ELSE valuenum END AS kg
+       FROM chartevents WHERE itemid IN ({_in(C.WEIGHT_KG + C.WEIGHT_LB + C.WEIGHT_OZ)})
+         AND (error IS NULL OR error = 0) AND valuenum <> 0),
+echo AS ({ECHO_REPORTS_SQL}),
+weights AS (SELECT icustay_id, coalesce(
+    (SELECT avg(kg) FROM kg WHERE kg.icustay_id = st.icustay_id AND charttime BETWEEN t0 AND t0 + INTERVAL 24 HOUR),
+    (SELECT avg(weight * {C.LB_TO_KG}) FROM echo
+     WHERE echo.hadm_id = st.hadm_id AND charttime BETWEEN t0 AND t0 + INTERVAL 24 HOUR)) AS weight FROM st),
+cv AS (SELECT icustay_id, itemid, {_VASO_DRUG} AS drug, charttime AS s,
+              CASE WHEN stopped IN ('Stopped', 'D/C''d') THEN 0 ELSE rate END AS rate FROM inputevents_cv),
+entries AS (SELECT icustay_id, drug, s, bool_or(rate > 0) AS runs,
+                   max(CASE WHEN itemid IN ({_in(C.VASOPRESSORS_CV_PER_MINUTE)}) THEN rate / nullif(weight, 0)
+                            ELSE rate END) FILTER (WHERE rate > 0) AS rate
+            FROM cv JOIN weights USING (icustay_id) WHERE drug IS NOT NULL AND rate IS NOT NULL GROUP BY ALL),
+charted AS (SELECT *, least(lead(s) OVER (PARTITION BY icustay_id, drug ORDER BY s), s + INTERVAL 4 HOUR) AS e
+            FROM entries),
+runs AS (SELECT icustay_id, drug, s, e, rate FROM charted WHERE runs
+         UNION ALL SELECT icustay_id, {_VASO_DRUG}, starttime, endtime, rate FROM inputevents_mv
+         WHERE statusdescription <> 'Rewritten' AND rate > 0 AND endtime > starttime AND {_VASO_DRUG} IS NOT NULL
+           AND icustay_id IN (SELECT icustay_id FROM st)),
+edges AS (SELECT icustay_id, drug, s AS t FROM runs UNION SELECT icustay_id, drug, e FROM runs),
+spans AS (SELECT *, lead(t) OVER (PARTITION BY icustay_id, drug ORDER BY t) AS u FROM edges),
+given AS (SELECT p.icustay_id, p.drug, t, u, max(rate) AS rate, date_sub('second', t, u) AS n
+          FROM spans p JOIN runs r ON p.icustay_id = r.icustay_id AND p.drug = r.drug AND r.s <= t AND r.e > t GROUP BY ALL),
+marked AS (SELECT *, CASE WHEN t = lag(u) OVER w THEN 0 ELSE 1 END AS fresh FROM given
+           WINDOW w AS (PARTITION BY icustay_id, drug ORDER BY t)),
+numbered AS (SELECT *, CAST(sum(fresh) OVER (PARTITION BY icustay_id, drug ORDER BY t) AS INTEGER) AS course FROM marked)
+SELECT icustay_id, drug, course, min(t) AS starttime, max(u) AS endtime, sum(n) / 3600 AS hours, max(rate) AS rate_max,
+       sum(rate * n) / sum(n) FILTER (WHERE rate IS NOT NULL) AS rate_mean
+FROM numbered GROUP BY icustay_id, drug, course
+"""
+
+SEPTIC_SHOCK_ONSET_SQL = f"""
+WITH c AS ({VASOPRESSOR_COURSES_SQL}),
+st AS (SELECT DISTINCT o.icustay_id, o.subject_id, o.hadm_id, o.earliestOnset, s.outtime
+       FROM ({INFECTION_ONSET_SQL}) o JOIN icustays s ON o.icustay_id = s.icustay_id
+       WHERE o.earliestOnset BETWEEN s.intime AND s.outtime),
+lab AS (SELECT st.icustay_id, charttime, max(valuenum) AS v
+        FROM labevents l JOIN st ON l.subject_id = st.subject_id AND l.hadm_id = st.hadm_id
+        WHERE itemid = 50813 AND valuenum > 0 AND valuenum <= 50 GROUP BY ALL),
+moments AS (SELECT icustay_id, earliestOnset AS t FROM st UNION SELECT icustay_id, starttime FROM c
+            UNION SELECT icustay_id, charttime FROM lab),
+held AS (SELECT m.icustay_id, m.t, arg_max(lab.v, lab.charttime) AS lactate
+         FROM moments m JOIN st ON m.icustay_id = st.icustay_id AND m.t BETWEEN earliestOnset AND outtime
+         JOIN lab ON lab.icustay_id = m.icustay_id AND lab.charttime BETWEEN m.t - INTERVAL 24 HOUR AND m.t
+         WHERE EXISTS (SELECT 1 FROM c WHERE c.icustay_id = m.icustay_id AND c.starttime <= m.t AND c.endtime > m.t)
+         GROUP BY ALL),
+shock AS (SELECT icustay_id, min(t) AS shock_time, arg_min(lactate, t) AS lactate FROM held WHERE lactate > 2 GROUP BY ALL)
+SELECT st.icustay_id, earliestOnset, shock_time, date_sub('second', earliestOnset, shock_time) / 3600 AS hours_to_shock,
+       lactate, (SELECT max(died) FROM ({DEMOGRAPHICS_SQL}) d WHERE d.icustay_id = st.icustay_id) AS died
+FROM st LEFT JOIN shock ON st.icustay_id = shock.icustay_id
+"""
+
 # name of the plan -> statement of what it returns
 BY_QUERY = {
+    "lookahead_audit": LOOKAHEAD_AUDIT_SQL,
+    "vasopressor_courses": VASOPRESSOR_COURSES_SQL,
+    "septic_shock_onset": SEPTIC_SHOCK_ONSET_SQL,
     "patient_event_log": PATIENT_EVENT_LOG_SQL,
     "kidney_injury_stages": KIDNEY_INJURY_STAGES_SQL,
     "eligible_admissions": ELIGIBLE_ADMISSIONS_SQL,

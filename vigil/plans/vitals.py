@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.time import add_hours
 from vigil.operators.aggregate import equal_width_histogram, pivot_concepts
 from vigil.operators.impute import Ladder, impute_ladder
 from vigil.operators.temporal import anchor_window, assign_bins
@@ -22,13 +23,15 @@ def no_error(col: str = "error"):
     return F.col(col).isNull() | (F.col(col) == 0)
 
 
-def vital_events(t: Tables, concepts=C.VITALS) -> DataFrame:
+def vital_events(t: Tables, concepts=C.VITALS, chart: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Chart rows of the vital concepts with a valid value, as
     (icustay_id, charttime, concept, value); temperatures in Celsius.
 
-    The item filter is one IN list, pushed into the Parquet scan."""
+    The item filter is one IN list, pushed into the Parquet scan. ``keep`` adds
+    columns of another ``chart`` table than the shared one."""
     codes = sorted({c for k in concepts for c in k.codes})
-    ev = (chart_items(t).select("icustay_id", "itemid", "charttime", "valuenum", "error")
+    ev = ((chart_items(t) if chart is None else chart)
+          .select("icustay_id", "itemid", "charttime", "valuenum", "error", *keep)
           .where(F.col("itemid").isin(codes) & no_error() & F.col("valuenum").isNotNull()
                  & F.col("icustay_id").isNotNull()))
     v = F.col("valuenum")
@@ -39,7 +42,7 @@ def vital_events(t: Tables, concepts=C.VITALS) -> DataFrame:
         name = C.VITAL_OUTPUT.get(k.name, k.name)
         concept = F.when(hit, F.lit(name)) if concept is None else concept.when(hit, F.lit(name))
         value = F.when(hit, k.value(v)) if value is None else value.when(hit, k.value(v))
-    return (ev.select("icustay_id", "charttime", concept.alias("concept"), value.alias("value"))
+    return (ev.select("icustay_id", "charttime", concept.alias("concept"), value.alias("value"), *keep)
             .where(F.col("concept").isNotNull()))
 
 
@@ -70,11 +73,16 @@ def vitals_binned(spark: SparkSession, source) -> DataFrame:
     return as_tables(spark, source).stage("vitals_binned", _vitals_binned)
 
 
-def _vitals_imputed(t: Tables) -> DataFrame:
+def _filled_means(t: Tables) -> DataFrame:
+    """Binned means filled by the ladder of the panel, with what filled them."""
     binned = t.stage("vitals_binned", _vitals_binned)
     ladders = [Ladder(f"{c}_mean", c, ("prev", "next", "entity", "population"),
-                      C.VITAL_DEFAULTS[c], flag=f"{c}_imputed") for c in C.VITAL_NAMES]
-    filled = impute_ladder(binned, STAY, "hour_offset", ladders, C.GRID_STEP)
+                      C.VITAL_DEFAULTS[c], flag=f"{c}_imputed", filled_by=f"{c}_by") for c in C.VITAL_NAMES]
+    return impute_ladder(binned, STAY, "hour_offset", ladders, C.GRID_STEP)
+
+
+def _vitals_imputed(t: Tables) -> DataFrame:
+    filled = _filled_means(t)
     shock = F.when(F.col("sbp") > 30, F.round(F.least(F.col("hr") / F.col("sbp"), F.lit(5.0)), 3))
     return filled.select(*BIN, *C.VITAL_NAMES, *[f"{c}_imputed" for c in C.VITAL_NAMES],
                          shock.alias("shock_index"))
@@ -87,6 +95,37 @@ def vitals_imputed(spark: SparkSession, source) -> DataFrame:
     return as_tables(spark, source).stage("vitals_imputed", _vitals_imputed)
 
 
+#: what a value rests on, by the rung of the ladder that filled it
+KNOWLEDGE = {"n_carried": ("prev",), "n_future": ("next", "entity"), "n_default": ("population", "const")}
+
+
+def lookahead_audit(spark: SparkSession, source) -> DataFrame:
+    """How many values of ``vitals_imputed`` rest on what nobody could know when
+    their bin ended, per vital sign.
+
+    A value is known (all its chart rows were stored by the end of the bin), late
+    (a row was stored later, or nobody knows when), carried from the bin before,
+    taken from the future (the next bin or the stay's mean) or a default.
+    lookahead_share is the share of late and future values."""
+    t = as_tables(spark, source)
+    rows = vital_events(t, chart=t["chartevents"], keep=("storetime",))
+    rows = assign_bins(rows, grid(t).select("icustay_id", "earliestOnset").distinct(), STAY, "charttime", "earliestOnset",
+                       C.GRID_START, C.GRID_STOP, C.GRID_STEP)
+    in_time = F.col("storetime") <= add_hours("earliestOnset", F.col("hour_offset") + C.GRID_STEP)
+    late = rows.where(~F.coalesce(in_time, F.lit(False))).groupBy(*BIN).agg(F.collect_set("concept").alias("late"))
+    bins = _filled_means(t).join(late, BIN, "left")
+    counts = []
+    for name in C.VITAL_NAMES:
+        by, stored_late = F.col(f"{name}_by"), F.coalesce(F.array_contains("late", name), F.lit(False))
+        counts.append(F.struct(
+            F.lit(name).alias("concept"), F.count(F.lit(1)).alias("n"),
+            F.count_if((by == "observed") & ~stored_late).alias("n_known"),
+            F.count_if((by == "observed") & stored_late).alias("n_late"),
+            *[F.count_if(by.isin(*rungs)).alias(column) for column, rungs in KNOWLEDGE.items()]))
+    share = F.try_divide(F.col("n_late") + F.col("n_future"), "n")
+    return bins.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).withColumn("lookahead_share", share)
+
+
 def _vitals_extremes(t: Tables) -> DataFrame:
     binned = t.stage("vitals_binned", _vitals_binned)
     names = [f"{c}_{side}" for c in C.VITAL_NAMES for side in ("min", "max")]
