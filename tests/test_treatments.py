@@ -117,3 +117,12 @@ def test_fluid_balance_can_count_each_input_once(spark, sf01):
     for key, row in once.items():
         parts = [events[key][f"{kind}_ml"] for kind in fluids.CLASSES if kind != "output"]
         assert row.total_input_4hr == pytest.approx(sum(parts))
+
+
+def test_both_layouts_of_the_actions(spark):
+    levels = spark.range(25).select((F.col("id") % 5).alias("fluid"), F.floor(F.col("id") / 5).alias("vaso"))
+    for fluid_major, want in ((True, "5 * fluid + vaso"), (False, "fluid + 5 * vaso")):
+        action = treatments.encode_action(F.col("fluid"), F.col("vaso"), fluid_major)
+        fluid, vaso = treatments.decode_action(action, fluid_major)
+        rows = levels.select((action == F.expr(want)) & (fluid == F.col("fluid")) & (vaso == F.col("vaso"))).collect()
+        assert len(rows) == 25 and all(r[0] for r in rows)

@@ -206,21 +206,25 @@ def _binned_draws(t: Tables) -> DataFrame:
 
 
 def blood_gas_binned(spark: SparkSession, source) -> DataFrame:
-    """Per grid bin holding a draw with a PO2 (sparse): draw count, means of
-    the main gas values, the nearest SpO2 (120 min) and charted FiO2
-    (240 min) inside the same bin, mean and lowest P/F ratio, mean A-a
-    gradient and the share of draws predicted arterial. Unlabelled draws
-    are kept."""
+    """Per grid bin holding a draw with a PO2 (sparse): the number of draws and
+    their first and last time, the share predicted arterial, and the mean, minimum
+    and maximum of every measured value.
+
+    Beside the lab values these are the nearest SpO2 (120 min) and charted FiO2
+    (240 min) inside the same bin, the FiO2 from the lab or else the chart
+    (fio2_any), the P/F ratio and the A-a gradient computed from it
+    (aado2_calc). Unlabelled draws are kept."""
     t = as_tables(spark, source)
-    d = t.stage("blood_gas_binned_draws", _binned_draws)
-    return d.groupBy(*BIN).agg(
-        F.count(F.lit(1)).alias("n_draws"),
-        *[F.avg(c).alias(f"{c}_mean") for c in ("ph", "po2", "pco2", "baseexcess", "bicarbonate",
-                                                 "hemoglobin", "lactate", "spo2")],
-        F.avg(F.coalesce(F.col("fio2"), F.col("fio2_chartevents"))).alias("fio2_mean"),
-        F.avg("pao2fio2").alias("pao2fio2_mean"), F.min("pao2fio2").alias("pao2fio2_min"),
-        F.avg("aado2_calc").alias("aado2_mean"),
-        F.avg(F.when(F.col("specimen_pred") == "ART", 1.0).otherwise(0.0)).alias("arterial_share"))
+    draws = t.stage("blood_gas_binned_draws", _binned_draws).withColumn("fio2_any", F.coalesce("fio2", "fio2_chartevents"))
+    lab = [name for name in (*GAS_ITEMS.values(), *EXTRA_ITEMS.values()) if name != "specimen"]
+    values = [*lab, "spo2", "fio2_chartevents", "fio2_any", "pao2fio2", "aado2_calc"]
+    return draws.groupBy(*BIN).agg(
+        F.count(F.lit(1)).alias("n_draws"), F.min("charttime").alias("first_charttime"),
+        F.max("charttime").alias("last_charttime"), F.max("specimen").alias("specimen"),
+        F.max("specimen_pred").alias("specimen_pred"), F.avg("specimen_prob").alias("specimen_prob_mean"),
+        F.avg(F.when(F.col("specimen_pred") == "ART", 1.0).otherwise(0.0)).alias("arterial_share"),
+        *[figure(name).alias(f"{name}_{label}") for name in values
+          for label, figure in (("mean", F.avg), ("min", F.min), ("max", F.max))])
 
 
 def _blood_gas_features(t: Tables) -> DataFrame:

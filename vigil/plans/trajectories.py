@@ -24,7 +24,7 @@ from vigil.plans import concepts as C
 from vigil.plans.panel import PANEL_COLUMNS, panel
 from vigil.operators.rank import hash_order, rank_level, rank_within
 from vigil.plans.splits import split_by_entity, split_stratified
-from vigil.plans.treatments import _vasopressor_rates, max_rate, sum_rate
+from vigil.plans.treatments import _vasopressor_rates, encode_action, max_rate, sum_rate
 from vigil.sources.datasets import publish_dataset, read_dataset
 from vigil.sources.tables import Tables, as_tables
 
@@ -57,7 +57,7 @@ def _episode_steps_b(t: Tables) -> DataFrame:
     p = p.withColumns({"vaso_max": F.coalesce(F.col("vaso_max"), F.lit(0.0)),
                        "fluid_level": bin_fixed(F.col("TotalInput"), C.FLUID_EDGES),
                        "vaso_level": bin_fixed(F.coalesce(F.col("vaso_max"), F.lit(0.0)), C.VASO_EDGES)})
-    p = p.withColumn("action", (F.col("fluid_level") * 5 + F.col("vaso_level")).cast("int"))
+    p = p.withColumn("action", encode_action(F.col("fluid_level"), F.col("vaso_level")))
     p = build_transitions(p, "icustay_id", "bin", STATE_COLUMNS_B, "action", terminal_next="zeros")
     return shape_reward(p, "icustay_id", "bin", "SOFA", "90D_Mortality")
 
@@ -109,7 +109,7 @@ def _dose_levels_c(t: Tables) -> DataFrame:
     p = p.withColumn("vaso_total", F.coalesce(F.col("vaso_total"), F.lit(0.0)))
     p = nonzero_quantile_level(p, "4hourlyOutput", "fluid_level")
     p = nonzero_quantile_level(p, "vaso_total", "vaso_level")
-    return p.withColumn("action", (F.col("fluid_level") + 5 * F.col("vaso_level")).cast("int"))
+    return p.withColumn("action", encode_action(F.col("fluid_level"), F.col("vaso_level"), fluid_major=False))
 
 
 def _recipe_c(t: Tables, feature_set: int, seed: int, clean_state: bool) -> DataFrame:

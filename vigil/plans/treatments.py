@@ -78,14 +78,17 @@ def sum_rate(cols=RATE_COLS) -> Column:
     return total
 
 
-def encode_action(fluid_level: Column, vaso_level: Column) -> Column:
-    """One of 25 actions: 5 x fluid level + vasopressor level."""
-    return (fluid_level * 5 + vaso_level).cast("int")
+def encode_action(fluid_level: Column, vaso_level: Column, fluid_major: bool = True) -> Column:
+    """One of 25 actions: 5 x fluid level + vasopressor level, or the other way
+    round without ``fluid_major``."""
+    major, minor = (fluid_level, vaso_level) if fluid_major else (vaso_level, fluid_level)
+    return (major * 5 + minor).cast("int")
 
 
-def decode_action(action: Column) -> tuple[Column, Column]:
-    """(fluid level, vasopressor level) of an action."""
-    return (F.floor(action / 5).cast("int"), F.pmod(action, F.lit(5)).cast("int"))
+def decode_action(action: Column, fluid_major: bool = True) -> tuple[Column, Column]:
+    """(fluid level, vasopressor level) of an action in the same layout."""
+    major, minor = F.floor(action / 5).cast("int"), F.pmod(action, F.lit(5)).cast("int")
+    return (major, minor) if fluid_major else (minor, major)
 
 
 def _stay_bin_actions(t: Tables) -> DataFrame:
