@@ -82,6 +82,16 @@ def test_digests_of_secrets(spark, folders):
     assert {rows[i].base_sha256 for i in (4, 5, 10)} == {sha("")}
 
 
+def test_secrets_are_counted_by_kind_in_any_order(spark, tmp_path):
+    token, key, digits = "token=abcdef", "AKIA" + "B" * 16, "0a" * 12  # made up for the test
+    texts = [f"{digits} {key} {token}", f"{token} {digits}", f"{key} {key} {token}", digits]
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {row.doc_id: (row.n_assign, row.n_access, row.n_hex)
+              for row in queries.secret_spans(spark, str(tmp_path)).collect()}
+    assert counts == {0: (1, 1, 1), 1: (1, 0, 1), 2: (1, 2, 0), 3: (0, 0, 1)}
+
+
 def test_digests_of_token_ids(spark, folders):
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     whole = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})

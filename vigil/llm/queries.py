@@ -114,7 +114,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     name = F.array(*map(F.lit, kinds))
     joined = F.array_join(F.transform("spans", lambda s: F.concat_ws(
         ":", F.element_at(name, s["rule"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("spans", lambda s: s["rule"] == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(kinds)]
     return found.select("doc_id", *counts, F.sha2(joined, 256).alias("base_sha256"), joined.alias("spans"))
 
