@@ -102,6 +102,27 @@ def test_fit_q_reduces_loss(spark):
         assert online.keys() == target.keys() and any((online[k] != target[k]).any() for k in online)
 
 
+def test_an_epoch_reads_the_steps_once(spark):
+    rng = np.random.default_rng(4)
+    rows = [(rng.normal(size=2).tolist(), [None, 1.0] if i % 3 else None, float(i % 5), 0, i % 25, 1, None) for i in range(50)]
+    df = spark.createDataFrame(rows, "state array<double>, next_state array<double>, reward double, done int, "
+                                     "action int, next_action int, sofa double")
+
+    def train(epochs):
+        group = f"fit {epochs}"
+        spark.sparkContext.setJobGroup(group, group)
+        weights, history = fit_q(df, df, 2, [TrainConfig("a", lr=1e-2, rule="weighted")], epochs)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        spark.sparkContext.setJobGroup("", "")
+        return jobs, history
+
+    (few, _), (more, history) = train(2), train(7)
+    assert more - few <= 5 * 2  # the stage that computes and the one that adds
+    # a set held out from itself has the loss that the next epoch starts from
+    assert [h["val_loss"] for h in history[:-1]] == pytest.approx([h["train_loss"] for h in history[1:]])
+    assert history[-1]["val_loss"] < history[0]["train_loss"]
+
+
 def test_transitions_and_rewards(spark):
     rows = [(s, b, float(b), 2.0 - b / 4, 1 if s == 2 else 0, b // 4 % 25) for s in (1, 2) for b in range(0, 12, 4)]
     df = spark.createDataFrame(rows, "s int, b int, f double, sofa double, died int, a int")
