@@ -69,6 +69,13 @@ def test_articles_keep_lines_that_other_pages_quote(spark):
     assert set(extract(spark, rows).values()) == {"same\n0", "same\n1"}
 
 
+def test_pages_that_mark_their_article_are_compared_too(spark):
+    html = "<article><p>same</p><p>{}</p></article>"
+    rows = [(i, f"http://a.example/{i}", html.format(i), "x", 1) for i in range(3)] + [(3, "http://b.example", html, "x", 1)]
+    got = {row.page_id: (row.text, row.n_shared) for row in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {0: ("same\n0", 1), 1: ("same\n1", 1), 2: ("same\n2", 1), 3: ("same\n{}", 0)}
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>word " * 20_000
     rows = [(1, None, None), (None, "http://a.example", ""), (None, None, "<p>a"), (4, "no url", "<nav>x</nav>"),

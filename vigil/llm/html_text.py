@@ -1,11 +1,11 @@
 """Main text of web pages.
 
-Markup settles most lines: what stands in menus, headers, footers, sidebars,
-notices, adverts, forms or reader comments never counts, and what stands in an
-article element always does, also where another page quotes it. The other lines
-of pages that mark no article are compared with the page of the nearest URL on
-the same host: their lines are aligned by a longest common subsequence, and the
-lines that both share belong to the site, not to the page.
+Every page is compared with the page of the nearest URL on the same host: their
+lines are aligned by a longest common subsequence, and the lines that both share
+belong to the site, not to the page. Markup then corrects this: what stands in
+menus, headers, footers, sidebars, notices, adverts, forms or reader comments
+never counts, and what stands in an article element always does, also where
+another page quotes it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from html import unescape
 from math import isqrt
@@ -148,7 +149,7 @@ def shared_places(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
 
 
 def _map(df: DataFrame, schema: str, compute) -> DataFrame:
-    """One row for each row, by a function of its values; None as result drops the row."""
+    """One row for each row, by a function of its values."""
     names = StructType.fromDDL(schema)
     types = to_arrow_schema(names)
 
@@ -166,8 +167,9 @@ def _parse(page_id, url: str | None, html: str | None) -> tuple:
     address = re.match(r"(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", url or "", re.I)
     host, path = (address[1].lower(), address[2]) if address else ("", url or "")
     marks = [xxhash.xxh64_intdigest(line) - (1 << 63) for line in lines]
-    return (page_id, url, host, path, hashlib.sha256(repr(marks).encode()).digest(), marks,
-            "\n".join(lines) if certain or not lines else None, None if certain else lines)
+    # the lines are written and moved once more, so they are packed
+    return (page_id, url, host, path, hashlib.sha256(repr(marks).encode()).digest(), marks, certain,
+            zlib.compress("\n".join(lines).encode(), 1))
 
 
 def _nearest_shared(host: str, content: bytes, path: str, marks: list[int], *others) -> tuple:
@@ -178,8 +180,16 @@ def _nearest_shared(host: str, content: bytes, path: str, marks: list[int], *oth
     return host, content, shared_places(marks, nearest)
 
 
+def _own_text(page_id, url: str | None, certain: bool, packed: bytes, shared: list[int] | None) -> tuple:
+    """The lines that are left without the shared ones; those of an article stay."""
+    lines, site = zlib.decompress(packed).decode().split("\n"), set(shared or ())
+    text = "\n".join(line for place, line in enumerate(lines) if certain or place not in site)
+    return page_id, url, text, len(text), len(site)
+
+
 def main_text(pages: DataFrame) -> DataFrame:
-    """The main text of each page: page_id, url, text and n_chars.
+    """The main text of each page: page_id, url, text, n_chars and n_shared, the
+    number of its lines that the nearest page shares.
 
     ``pages`` has page_id, url and html; other columns are ignored. Lines are
     joined by line breaks, white space within one is a single blank. A null or
@@ -188,13 +198,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     with the same lines count as one page, so copies don't delete each other;
     a page alone on its host keeps its lines.
     """
-    parsed = Scratch(pages.sparkSession, "pages").write(_map(
+    id_type = f"page_id {pages.schema['page_id'].dataType.simpleString()}"
+    scratch = Scratch(pages.sparkSession, "pages")
+    parsed = scratch.write(_map(
         pages.select("page_id", "url", "html"),
-        f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host string, path string, "
-        "content binary, marks array<long>, text string, lines array<string>", _parse), "parsed")
-    unsure = parsed.where("text is null")
-    hosts = unsure.select("host").distinct()
-    distinct = (parsed.where(F.size("marks") > 0).join(hosts, "host", "left_semi").groupBy("host", "content")
+        f"{id_type}, url string, host string, path string, content binary, marks array<long>, certain boolean, "
+        "lines binary", _parse), "parsed")
+    distinct = (parsed.where(F.size("marks") > 0).groupBy("host", "content")
                 .agg(F.min(F.struct("path", "marks")).alias("page")).select("host", "content", "page.*"))
     placed = rank_within(distinct, [], ["host", "path", "content"], "place")
     around = placed.select("host", "content", "path", "marks", "place")
@@ -202,10 +212,10 @@ def main_text(pages: DataFrame) -> DataFrame:
         other = placed.select("host", (F.col("place") + step).alias("place"), F.col("path").alias(f"{name}_path"),
                               F.col("marks").alias(name))
         around = around.join(other, ["host", "place"], "left")
-    shared = _map(around.select("host", "content", "path", "marks", "before_path", "before", "after_path", "after"),
-                  "host string, content binary, shared array<int>", _nearest_shared)
-    own = F.filter("lines", lambda line, place: ~F.array_contains("shared", place))
-    compared = unsure.join(shared, ["host", "content"]).withColumn("text", F.array_join(own, "\n"))
-    return (parsed.where("text is not null").select("page_id", "url", "text")
-            .union(compared.select("page_id", "url", "text"))
-            .withColumn("n_chars", F.length("text").cast("long")))
+    # written, so that Spark knows its size: few shared lines come to the pages instead of moving them
+    found = _map(around.select("host", "content", "path", "marks", "before_path", "before", "after_path", "after"),
+                 "host string, content binary, shared array<int>", _nearest_shared)
+    shared = scratch.write(found.where(F.size("shared") > 0), "shared")
+    compared = parsed.join(shared, ["host", "content"], "left")
+    return _map(compared.select("page_id", "url", "certain", "lines", "shared"),
+                f"{id_type}, url string, text string, n_chars long, n_shared long", _own_text)
