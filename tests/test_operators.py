@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.functions.numeric import bin_fixed
+from vigil.functions.text import match_lexicon
 from vigil.operators.episodes import largest_gaps
 from vigil.operators.impute import Ladder, impute_ladder
 from vigil.operators.rank import exact_quantiles, rank_level, rank_within
@@ -166,3 +167,12 @@ def test_impute_ladder_rungs(spark):
     assert got[(1, 8)] == (20.0, 1)       # stay mean
     assert got[(1, 12)] == (30.0, 1)      # next bin
     assert got[(2, 0)] == (20.0, 1)       # population mean
+
+
+def test_phrases_are_found_without_a_regex(spark):
+    texts = [("Family chose Comfort Care.",), ("amoxicillin and\nclavulanate",), ("none of it \\Q",), (None,)]
+    df = spark.createDataFrame(texts, "text string")  # invented notes
+    plain = df.select("text", match_lexicon("text", ["comfort care", "a.b"]).alias("plain"))
+    found = plain.select("plain", match_lexicon("text", ["x", "Amoxicillin%clavulanate"]).alias("wild"))
+    assert [tuple(r) for r in found.collect()] == [(True, False), (False, True), (False, False), (None, None)]
+    assert "RLIKE" not in plain._jdf.queryExecution().analyzed().toString().upper()
