@@ -74,6 +74,12 @@ def test_weighted_returns(spark):
     assert {tuple(r)[1:] for r in baselines.weighted_returns(rows.limit(0), POLICIES).collect()} == {(0, None, None, None, None)}
 
 
+def test_resamples_of_few_episodes_are_drawn_by_all_tasks(spark):
+    rows = spark.range(3).selectExpr("id AS icustay_id", "'agent' AS policy", "0D AS log_weight", "1D AS ret")
+    plan = baselines.weighted_returns(rows, POLICIES)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_value_of_policies_on_held_out_episodes(spark, sf001):
     t = as_tables(spark, sf001)
     rows = {r.policy: r for r in baselines.off_policy_value(spark, t, epochs=2).collect()}

@@ -145,15 +145,20 @@ def weighted_returns(episodes: DataFrame, policies: list[str], resamples: int =
     episodes, and the number of equally weighted episodes that would tell as much.
 
     A resample takes an episode as often as a Poisson count drawn from its id says,
-    so no episode moves between tasks and every task draws alike."""
+    so every task draws alike. Each episode becomes ``resamples`` rows, so the few
+    and small episodes are first dealt to all tasks."""
     spark = episodes.sparkSession
     top = episodes.groupBy("policy").agg(F.max("log_weight").alias("top"))
     rows = episodes.join(F.broadcast(top), "policy").withColumn("w", F.exp(F.col("log_weight") - F.col("top")))
     value = F.try_divide(F.sum(F.col("w") * F.col("ret")), F.sum("w"))
     whole = rows.groupBy("policy").agg(F.count(F.lit(1)).alias("n_episodes"), value.alias("value"),
                                        (F.pow(F.sum("w"), 2) / F.sum(F.col("w") * F.col("w"))).alias("effective_n"))
-    draws = (rows.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-             .withColumn("w", F.col("w") * bag_weight(["icustay_id", "resample"], 0, seed)).where("w > 0")
+    # one draw serves all policies of an episode
+    draws = (rows.groupBy("icustay_id").agg(F.collect_list(F.struct("policy", "w", "ret")).alias("own"))
+             .repartition(spark.sparkContext.defaultParallelism, "icustay_id")
+             .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+             .withColumn("times", bag_weight(["icustay_id", "resample"], 0, seed)).where("times > 0")
+             .select("resample", "times", F.inline("own")).withColumn("w", F.col("w") * F.col("times")).where("w > 0")
              .groupBy("policy", "resample").agg(value.alias("value")))
     spread = draws.groupBy("policy").agg(F.percentile("value", F.array(F.lit(0.025), F.lit(0.975))).alias("ci"))
     every = spark.createDataFrame([(p,) for p in policies], "policy string")
