@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators.qnet import (TrainConfig, backward, fit_q, flatten, forward, greedy_columns, huber_grad,
+from vigil.operators.qnet import (TrainConfig, _prepared, backward, fit_q, flatten, forward, greedy_columns, huber_grad,
                                   init_weights, score_q, squared_grad, target_name, td_values, unflatten)
 from vigil.operators.trajectory import (apply_scaler, build_transitions, fit_scaler, keep_complete_episodes,
                                         nonzero_quantile_level, shape_reward)
@@ -123,6 +123,21 @@ def test_an_epoch_reads_the_steps_once(spark):
     assert history[-1]["val_loss"] < history[0]["train_loss"]
 
 
+def test_steps_are_kept_in_blocks_of_one_set(spark):
+    row = F.col("id").cast("double")
+    steps = spark.range(1500).select(F.array(row, F.lit(None)).alias("state"), F.array(-row, row).alias("next_state"),
+                                     *[F.lit(i).alias(c) for i, c in enumerate(("action", "next_action", "reward", "done"))],
+                                     row.alias("sofa")).coalesce(1)
+    blocks = _prepared(steps, steps.limit(10), 2).collect()
+    assert len(blocks) < 100
+    for held_out, size in ((False, 1500), (True, 10)):
+        own = [b for b in blocks if b.held_out == held_out]
+        state, following = (np.concatenate([np.frombuffer(b[c]).reshape(-1, 2) for b in own]) for c in ("state", "next_state"))
+        sofa = np.concatenate([np.frombuffer(b.numbers).reshape(5, -1)[4] for b in own])
+        assert len(state) == size and not state[:, 1].any()
+        assert (state[:, 0] == sofa).all() and (following == np.stack([-sofa, sofa], axis=1)).all()
+
+
 def test_transitions_and_rewards(spark):
     rows = [(s, b, float(b), 2.0 - b / 4, 1 if s == 2 else 0, b // 4 % 25) for s in (1, 2) for b in range(0, 12, 4)]
     df = spark.createDataFrame(rows, "s int, b int, f double, sofa double, died int, a int")
