@@ -35,6 +35,16 @@ def test_a_busy_entity_is_numbered_by_many_tasks(spark, busy):
     assert rows[0].gap is None and rows[-1].gap is None
 
 
+def test_more_parts_hold_fewer_events_each(spark, busy):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        log = number_events(busy, ["p"], "t", ["id"], ["id"], "seq", "gap", width_hours=1, partitions=90)
+        sizes = [row["count"] for row in log.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 20_001 and len(sizes) > 60 and max(sizes) < 1_000
+
+
 def test_trailing_minimum_equals_a_scan(spark, busy):
     points = busy.dropDuplicates(["p", "t"]).where("p = 2 or id % 40 = 0").withColumn("v", F.hash("id") % 1000)
     lows = trailing_minimum(points, ["p"], "t", "v", {"day": 24, "week": 168}).collect()

@@ -27,6 +27,10 @@ TABLES = ("chartevents", "labevents", "outputevents", "inputevents_cv", "inputev
           "prescriptions", "microbiologyevents", "noteevents")
 
 
+#: events that one task numbers or sorts, on average, at most
+TASK_EVENTS = 1_000_000
+
+
 def _events(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, (
         t[table].select(F.lit(table).alias("source"), "row_id", "subject_id", "hadm_id",
@@ -40,12 +44,15 @@ def patient_event_log(spark: SparkSession, source) -> DataFrame:
 
     Events without a time are left out and repeated rows count once. The log is
     written clustered by patient and time, so a reader of one patient skips most
-    files while a busy patient still spans several; returns the written table."""
+    files while a busy patient still spans several; returns the written table.
+    The number of tasks follows the number of events, so the memory of one does not."""
     t = as_tables(spark, source)
     out = t.stage_path("patient_event_log")
     if not path_exists(spark, out + "/_SUCCESS"):
-        log = number_events(_events(t), ["subject_id"], "event_time", ["source", "row_id"], ["source", "row_id"],
-                            "seq", "gap_seconds")
-        (log.repartitionByRange("subject_id", "seq").sortWithinPartitions("subject_id", "seq")
+        events = _events(t)
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-events.count() // TASK_EVENTS))
+        log = number_events(events, ["subject_id"], "event_time", ["source", "row_id"], ["source", "row_id"],
+                            "seq", "gap_seconds", partitions=partitions)
+        (log.repartitionByRange(partitions, "subject_id", "seq").sortWithinPartitions("subject_id", "seq")
          .write.mode("overwrite").parquet(out))
     return spark.read.parquet(out)
