@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from vigil.llm.centroids import cluster, orchard_search
+from vigil.llm.embedding_dedup import BEAM, ShardLinks, near_duplicates
 from vigil.llm.whitening import leading_eigenpairs, negative_pivots, whiten
 
 VECTORS = "vec_id long, embedding array<float>, x int, id string, cluster int"  # the last three only clash in name
@@ -129,3 +130,34 @@ def test_few_vectors_make_fewer_clusters(spark):
     assert sorted((str(r.vec_id), r.distance, r.inertia) for r in rows) == [("1", 0, 0), ("None", 0, 0)]
     far = [(i, [6e4 * (-1) ** i] * 64) for i in range(40)]
     assert {r.inertia for r in cluster(table(spark, far), clusters=1).collect()} == {None}  # no long holds it
+
+
+def near_copies(count, width, groups, seed):
+    """Random unit vectors; the first ones form groups of near copies of the given sizes."""
+    rng = np.random.default_rng(seed)
+    x, start = rng.normal(size=(count, width)), 0
+    for size in groups:
+        x[start:start + size] = x[start] + 0.05 * rng.normal(size=(size, width))
+        start += size
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def test_large_groups_of_near_copies_need_no_wider_search():
+    x = near_copies(1500, 32, [600, 5], seed=4)
+    shard, widths = ShardLinks(np.arange(len(x)), np.hstack([np.ones((len(x), 1)), x])), []
+    search = shard.graph.search
+    shard.graph.search = lambda queries, beam: widths.append(beam) or search(queries, beam)
+    links = shard.linked(x[:700], 0.9, 0.99)
+    assert [sorted(rows) for rows in links] == [np.flatnonzero(row).tolist() for row in x[:700] @ x.T >= 0.9]
+    assert set(widths) == {BEAM}
+
+
+@pytest.mark.parametrize("shards", [1, 4, 5])
+def test_near_duplicates_over_shards(spark, shards):
+    x = near_copies(400, 16, [60, 7, 2], seed=5)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000 + i, x[3].tolist()) for i in range(5)]
+    close = np.array([v for _, v in rows]) @ np.array([v for _, v in rows]).T >= 0.9
+    got = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), least_shards=shards).collect()
+    assert {r.vec_id: r.n_links for r in got} == {i: int(near.sum()) - 1 for (i, _), near in zip(rows, close)}
+    reach = np.linalg.matrix_power(close.astype(float), 8) > 0
+    assert {r.vec_id: r.component_id for r in got} == {i: rows[int(near.argmax())][0] for (i, _), near in zip(rows, reach)}

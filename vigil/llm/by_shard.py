@@ -34,13 +34,14 @@ def home_shard(key: str, shards: int) -> F.Column:
 def answer_by_shard(indexed: DataFrame, queries: DataFrame, shards: int,
                     build: Callable[[np.ndarray, np.ndarray], object],
                     answer: Callable[[object, np.ndarray, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
-                    schema: str) -> DataFrame:
+                    schema: str, last: Callable[[object], Iterator[pa.RecordBatch]] = lambda index: iter(())) -> DataFrame:
     """Index each shard's vectors and stream that shard's queries past them.
 
     Both inputs have columns shard (int), id (long), value (double) and vector
     (array<double>). One task holds the index of one shard and one block of
     queries, never all queries; its rows arrive sorted, index rows first.
-    ``build`` gets (ids, matrix); ``answer`` gets (index, ids, values, matrix).
+    ``build`` gets (ids, matrix); ``answer`` gets (index, ids, values, matrix);
+    ``last`` gets the index when all its queries are answered.
     Vectors are compared only with vectors of their own length.
     """
     def tagged(df: DataFrame, role: int) -> DataFrame:
@@ -54,6 +55,8 @@ def answer_by_shard(indexed: DataFrame, queries: DataFrame, shards: int,
             for start, stop in zip([0, *cuts], [*cuts, len(heads)]):
                 shard, width, role = map(int, heads[start])
                 if at != (shard, width):
+                    if index is not None:
+                        yield from last(index)
                     at, index, waiting = (shard, width), None, []
                 part = batch.slice(start, stop - start)
                 ids, values = part.column(3).to_numpy(), part.column(4).to_numpy()
@@ -66,6 +69,8 @@ def answer_by_shard(indexed: DataFrame, queries: DataFrame, shards: int,
                 if index is not None:
                     for i in range(0, len(ids), BLOCK):
                         yield from answer(index, ids[i:i + BLOCK], values[i:i + BLOCK], matrix[i:i + BLOCK])
+        if index is not None:
+            yield from last(index)
 
     return (tagged(indexed, 0).union(tagged(queries, 1))
             .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "width", "role", "id")

@@ -1,4 +1,4 @@
-"""Embedding near-duplicates: a small-world graph per shard, every shard queried."""
+"""Embedding near-duplicates: a small-world graph per shard, every pair of shards searched once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.by_shard import SHARD_ROWS, answer_by_shard, finite, home_shard, shards_for
+from vigil.llm.by_shard import BLOCK, SHARD_ROWS, answer_by_shard, finite, home_shard, shards_for
 from vigil.llm.components import connected_components
 from vigil.llm.hnsw import Hnsw
 from vigil.sources.scratch import Scratch
@@ -23,42 +23,44 @@ class ShardLinks:
         self.ids, self.copies, self.unit = ids, matrix[:, 0], matrix[:, 1:]
         self.graph = Hnsw(self.unit)
         self.group = np.arange(len(ids))
+        self.owed = np.zeros(len(ids), dtype=np.int64)  # links to vectors of other shards
         self.beam = BEAM
 
     def linked(self, queries: np.ndarray, threshold: float, recall: float) -> list[np.ndarray]:
         """Rows with cosine >= threshold, per query.
 
-        The beam is doubled for queries whose whole beam is linked, since more
-        may follow, and for all queries until those audited by brute force
-        show the wanted recall. A beam as wide as the shard finds every row.
+        More links may follow where the whole beam is linked, so such a query is
+        then compared with every row of the shard: its cost does not depend on how
+        many vectors are alike. The beam is doubled for all queries until those
+        audited by brute force show the wanted recall.
         """
         audited = np.arange(0, len(queries), int(1 / AUDITED))
         truth = (queries[audited] @ self.unit.T >= threshold).sum()
-        links: list[np.ndarray] = [np.empty(0, int)] * len(queries)
-        beam, open_ = self.beam, np.arange(len(queries))
-        while len(open_):
-            found = self.graph.search(queries[open_], beam)
+        while True:
+            found = self.graph.search(queries, self.beam)
             close = np.zeros(found.shape, bool)
-            for i in range(0, len(open_), 64):
+            for i in range(0, len(queries), 64):
                 some = found[i:i + 64]
-                cosine = np.einsum("bkd,bd->bk", self.unit[some], queries[open_[i:i + 64]])
+                cosine = np.einsum("bkd,bd->bk", self.unit[some], queries[i:i + 64])
                 close[i:i + 64] = (some >= 0) & (cosine >= threshold)
-            for i, rows, near in zip(open_, found, close):
-                links[i] = rows[near]
-            if beam >= len(self.ids):
-                break
-            open_ = open_[close.all(axis=1)]
-            if not len(open_) and sum(len(links[i]) for i in audited) < recall * truth:
-                self.beam = max(self.beam, beam) * 2  # later blocks start as wide
-                open_ = np.arange(len(queries))
-            beam *= 2
-        return links
+            links = [rows[near] for rows, near in zip(found, close)]
+            if self.beam >= len(self.ids):
+                return links
+            full = np.flatnonzero(close.all(axis=1))
+            for i in range(0, len(full), 64):
+                for query, near in zip(full[i:i + 64], queries[full[i:i + 64]] @ self.unit.T >= threshold):
+                    links[query] = np.flatnonzero(near)
+            if sum(len(links[i]) for i in audited) >= recall * truth:
+                return links
+            self.beam *= 2  # later blocks start as wide
 
     def join(self, rows: np.ndarray) -> np.ndarray:
         """One row for each group among the linked rows, which become one group."""
-        groups = np.unique(self.group[rows])
-        if len(groups) > 1:
-            self.group[np.isin(self.group, groups)] = groups[0]
+        groups = self.group[rows]
+        if (groups == groups[0]).all():
+            return groups[:1]
+        groups = np.unique(groups)
+        self.group[np.isin(self.group, groups)] = groups[0]
         return groups
 
 
@@ -74,11 +76,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
     id count as one member of the groups.
 
     Equal vectors are searched once and weighted by their number. Each shard
-    builds a graph of its vectors; all vectors are searched in every shard,
-    and every candidate is verified in double precision. A shard reports the
-    number of links per vector and only as many links as join its groups.
-    A task indexes about ``shard_rows`` vectors at most, so the number of shards
-    grows with the table and the memory of a task does not.
+    builds a graph of its vectors. A vector is searched in its own shard and in
+    half of the others, whose vectors are not searched in its own, and every
+    candidate is verified in double precision. A shard reports the number of
+    links of both sides and only as many links as join its groups.
+    A task indexes about ``shard_rows`` vectors, at most twice as many, so the
+    number of shards grows with the table and the memory of a task does not.
     """
     scratch = Scratch(vectors.sparkSession, "embeddings")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
@@ -89,25 +92,40 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float =
                  "vector", lambda x: x / F.col("norm"))).alias("unit")))
     same = scratch.write(units.where("unit is not null").groupBy("unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
-    shards = shards_for(same, least_shards, shard_rows)
+    shards, tasks = shards_for(same, least_shards, shard_rows), vectors.sparkSession.sparkContext.defaultParallelism
+    if shards > tasks:  # all tasks end together
+        shards -= shards % tasks
     rows = same.select("id", home_shard("id", shards).alias("shard"), F.lit(0.0).alias("value"),
                        F.concat(F.array(F.col("copies").cast("double")), "unit").alias("vector"))
-    asked = rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # value is how many shards further a vector is searched; of two opposite shards, the first asks the second
+    further = F.floor((F.lit(shards) - F.when(F.col("shard") < shards // 2, 0).otherwise(1)) / 2).cast("int")
+    asked = (rows.withColumn("value", F.explode(F.sequence(F.lit(0), further)))
+             .withColumns({"shard": F.pmod(F.col("shard") + F.col("value"), F.lit(shards)), "value": F.col("value").cast("double")}))
 
-    def answer(index: ShardLinks, ids, _, matrix):
+    def counted(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * 3
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["id", "n", "linked"])
+
+    def answer(index: ShardLinks, ids, steps, matrix):
         out = []
-        for own, rows in zip(ids.tolist(), index.linked(matrix[:, 1:], threshold, recall)):
+        for own, step, copies, rows in zip(ids.tolist(), steps, matrix[:, 0], index.linked(matrix[:, 1:], threshold, recall)):
             rows = rows[index.ids[rows] != own]
             if len(rows):
+                if step:
+                    index.owed[rows] += int(copies)
                 joined = index.join(rows)
                 out.append((own, int(index.copies[rows].sum()), index.ids[joined].tolist()))
-        columns = zip(*out) if out else [()] * 3
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                         names=["id", "n", "linked"])
+        yield counted(out)
+
+    def others(index: ShardLinks):
+        linked = np.flatnonzero(index.owed)
+        for start in range(0, len(linked), BLOCK):
+            some = linked[start:start + BLOCK]
+            yield counted([(own, n, []) for own, n in zip(index.ids[some].tolist(), index.owed[some].tolist())])
 
     found = scratch.write(answer_by_shard(rows, asked, shards, ShardLinks, answer,
-                                          "id long, n long, linked array<long>"), "found")
+                                          "id long, n long, linked array<long>", others), "found")
     groups = connected_components(found.select("id", F.explode("linked").alias("other")), scratch)
     totals = found.groupBy("id").agg(F.sum("n").alias("n"))
     named = (same.join(totals, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
