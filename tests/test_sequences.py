@@ -83,3 +83,24 @@ def test_courses_equal_a_scan_of_every_hour(spark):
                                         pytest.approx(sum(known) / len(known)) if known else None)
     assert found == want
     assert join_courses(given.limit(0), ["drug"], "s", "e", "rate").count() == 0
+
+
+def test_courses_of_many_keys_are_computed_together(spark):
+    # key k runs for k hours from midnight at rate k, and again over the next midnight; key NULL counts as a key
+    hours = F.col("id") % 20 + 1
+    base = spark.range(400).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), hours.cast("int").alias("h"))
+    runs = [base.select("k", F.timestamp_add("HOUR", F.lit(start), F.expr(START)).alias("s"),
+                        F.timestamp_add("HOUR", F.lit(start) + length, F.expr(START)).alias("e"), F.col("h").cast("double").alias("rate"))
+            for start, length in ((0, F.col("h")), (47, F.lit(2)))]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # batches end within days
+    try:
+        courses = join_courses(runs[0].union(runs[1]), ["k"], "s", "e", "rate")
+        rows = courses.collect()
+        plan = courses._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "FlatMapGroupsIn" not in plan  # no call per key and day
+    found = {(r.k, r.course): ((r.e - r.s).total_seconds() / 3600, r.rate_max, r.rate_mean) for r in rows}
+    assert len(rows) == 800
+    assert found == {((k or None), course): (length, k % 20 + 1, k % 20 + 1)
+                     for k in range(400) for course, length in ((1, k % 20 + 1), (2, 2))}
