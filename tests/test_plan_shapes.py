@@ -61,3 +61,18 @@ def test_scans_prune_columns_and_push_item_filters(spark, sf001):
 def test_domains_read_the_shared_chart_stage(spark, sf001):
     plan = plan_text(vitals.vitals_binned(spark, Tables(spark, sf001)))
     assert "chartevents.parquet" not in plan
+
+
+def test_the_chart_stage_holds_the_time_around_the_onset(spark):
+    from vigil.plans.chart import CHART_COLUMNS, _chart_items
+
+    t = Tables(spark, "none")  # heart rates (item 211) of stay 1 every hour for 20 days, its onset after ten, and of stay 2
+    time = "timestampadd(HOUR, int({}), TIMESTAMP_NTZ '2150-01-01 00:00:00')"
+    t._raw["chartevents"] = spark.range(960).selectExpr(
+        "id % 2 + 1 AS icustay_id", "211 AS itemid", time.format("id div 2") + " AS charttime", "'80' AS value",
+        "80.0D AS valuenum", "0 AS error").select(*CHART_COLUMNS)
+    t._stages["infection_onset"] = spark.range(1, 2).selectExpr("id AS icustay_id", time.format(240) + " AS earliestOnset")
+    t._written.add("infection_onset")
+    hours = [(r.charttime.day - 1) * 24 + r.charttime.hour for r in _chart_items(t).collect() if r.icustay_id == 1]
+    assert sorted(hours) == list(range(240 - 24, 240 + 56 + 1))
+    assert _chart_items(t).where("icustay_id = 2").count() == 0
